@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.config import OPEN_END
-from airloom.operators.keys import assign_sequence, latest_per_key
+from airloom.operators.keys import assign_sequence, latest_per_key, neighbour_in_key, running_count_in_key
 from airloom.sources.schemas import HISTORY_COLUMNS, REQUIRED_DOCUMENT_FIELDS
 
 KEY = "air_quality_id"
@@ -125,6 +125,12 @@ def scd2_load(
     return kept.unionByName(added)
 
 
+def _load_day(df: DataFrame) -> DataFrame:
+    # A key gets at most one version per load, so a (key, load day) group is
+    # bounded by the loads per day however hot the key is.
+    return df.withColumn("_day", F.to_date("valid_from_dttm"))
+
+
 def repair_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
     """End each version where the next version of its key starts.
 
@@ -132,9 +138,11 @@ def repair_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
     stored end.  After repair a key's versions do not overlap and at most the
     last is open.
     """
-    w = Window.partitionBy(key).orderBy("valid_from_dttm", "id")
-    nxt = F.lead("valid_from_dttm").over(w)
-    return history.withColumn("valid_to_dttm", F.coalesce(nxt, F.col("valid_to_dttm")))
+    cols = history.columns
+    nxt = neighbour_in_key(_load_day(history), key, ["valid_from_dttm", "id"], ["valid_from_dttm"], "_day", "next", "_next_")
+    return nxt.withColumn(
+        "valid_to_dttm", F.when(F.col("_next_present"), F.col("_next_valid_from_dttm")).otherwise(F.col("valid_to_dttm"))
+    ).select(*cols)
 
 
 CONTENT_COLUMNS = ("update_at", "status_code", "url", "request", "response")
@@ -146,18 +154,14 @@ def dedupe_versions(history: DataFrame, key: str = KEY, content: tuple[str, ...]
     A kept version takes the end time of the last version in its run of
     redundant successors.  NULL equals NULL when comparing content.
     """
-    w = Window.partitionBy(key).orderBy("valid_from_dttm", "id")
-    same = None
+    cols = history.columns
+    order = ["valid_from_dttm", "id"]
+    prev = neighbour_in_key(_load_day(history), key, order, list(content), "_day", "prev", "_p_")
+    same = F.col("_p_present")
     for c in content:
-        eq = F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-        same = eq if same is None else same & eq
-    first = F.row_number().over(w) == 1
-    marked = history.withColumn("_redundant", F.when(first, F.lit(False)).otherwise(same))
-    # Each run starts at a kept version; number the runs, then take the run's last end time.
-    runs = marked.withColumn("_run", F.sum(F.when(F.col("_redundant"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy(key, "_run").orderBy("valid_from_dttm", "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        runs.withColumn("valid_to_dttm", F.last("valid_to_dttm").over(wr))
-        .where(~F.col("_redundant"))
-        .drop("_redundant", "_run")
-    )
+        same = same & F.col(f"_p_{c}").eqNullSafe(F.col(c))
+    marked = prev.withColumn("_kept", ~F.coalesce(same, F.lit(False)))
+    runs = running_count_in_key(marked, key, order, "_kept", "_day", "_run")
+    ends = runs.groupBy(key, "_run").agg(F.max(F.struct(*[F.col(c) for c in order], F.col("valid_to_dttm").alias("_to"))).alias("_end"))
+    kept = runs.where(F.col("_kept")).join(ends, [key, "_run"])
+    return kept.withColumn("valid_to_dttm", F.col("_end._to")).select(*cols)

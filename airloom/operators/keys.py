@@ -74,3 +74,73 @@ def assign_sequence(df: DataFrame, order: Sequence[str], start: int, id_col: str
         id_col, (F.lit(int(start)) + F.col("_offset") + local + F.lit(1)).cast("bigint")
     )
     return numbered.drop("_part", "_row", "_offset")
+
+
+def _bucket_windows(key: str, bucket: str, order: Sequence[str]):
+    inner = Window.partitionBy(key, bucket).orderBy(*order)
+    outer = Window.partitionBy(key).orderBy(bucket)
+    return inner, outer
+
+
+def neighbour_in_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    bucket: str,
+    direction: str = "prev",
+    prefix: str = "_prev_",
+) -> DataFrame:
+    """Add the previous (or next) row's ``cols`` within each key, in ``order``.
+
+    A plain window over the key would put a hot key's rows in one task.  Rows
+    are instead windowed per (key, ``bucket``), where ``bucket`` is a coarse
+    ordering column such as the load day that bounds each group; the first (or
+    last) row of a bucket takes its neighbour from the adjacent non-empty
+    bucket of the key, found on a table of one row per (key, bucket).
+    ``<prefix>present`` tells a real neighbour from none.
+    """
+    inner, outer = _bucket_windows(key, bucket, order)
+    fn = F.lag if direction == "prev" else F.lead
+    packed = F.struct(F.lit(True).alias("present"), *[F.col(c).alias(c) for c in cols])
+    local = df.withColumn("_nb", fn(packed).over(inner))
+    ends = df.groupBy(key, bucket).agg(
+        (F.max if direction == "prev" else F.min)(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], packed.alias("_v"))).alias("_e")
+    )
+    carry = ends.select(key, bucket, fn(F.col("_e._v")).over(outer).alias("_carry"))
+    joined = local.join(carry, [key, bucket], "left")
+    nb = F.coalesce(F.col("_nb"), F.col("_carry"))
+    fields = ["present", *cols]
+    return joined.select(*df.columns, *[nb[f].alias(f"{prefix}{f}") for f in fields])
+
+
+def running_count_in_key(df: DataFrame, key: str, order: Sequence[str], flag: str, bucket: str, out: str) -> DataFrame:
+    """Running count of rows with ``flag`` true up to each row of its key, in ``order``.
+
+    Counted per (key, bucket) and shifted by the totals of the key's earlier
+    buckets, so no task holds a whole hot key.
+    """
+    inner, outer = _bucket_windows(key, bucket, order)
+    one = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
+    local = df.withColumn(out, F.sum(one).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = df.groupBy(key, bucket).agg(F.sum(one).alias("_t"))
+    offsets = totals.select(key, bucket, F.coalesce(F.sum("_t").over(outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return local.join(offsets, [key, bucket]).withColumn(out, F.col(out) + F.col("_off")).drop("_off")
+
+
+def previous_in_order(df: DataFrame, col: str, out: str = "_prev", partitions: int | None = None) -> DataFrame:
+    """Add the previous value of ``col`` in ascending order over the whole table.
+
+    Values must be distinct and non-NULL.  A global window would run in one
+    task; instead values are range-partitioned (balanced by sampling), each
+    partition takes its own lag, and a partition's first row takes the last
+    value of the previous non-empty partition from a table with one row per
+    partition.  The partitioned rows are checkpointed so both passes agree.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(max(1, n), col).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn(out, F.lag(col).over(Window.partitionBy("_part").orderBy(col)))
+    last = ranged.groupBy("_part").agg(F.max(col).alias("_last"))
+    carry = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    return local.join(F.broadcast(carry), "_part").withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_part", "_carry")
