@@ -18,11 +18,15 @@ from airloom.operators.keys import assign_sequence, latest_per_key, neighbour_in
 from airloom.sources.schemas import HISTORY_COLUMNS, REQUIRED_DOCUMENT_FIELDS
 
 KEY = "air_quality_id"
-OPEN = F.lit(OPEN_END).cast("timestamp_ntz")
+
+
+def open_end():
+    """The open-ended validity marker as a column literal."""
+    return F.lit(OPEN_END).cast("timestamp_ntz")
 
 
 def is_open(col: str = "valid_to_dttm"):
-    return F.col(col) == OPEN
+    return F.col(col) == open_end()
 
 
 def to_raw_rows(docs: DataFrame, key: str = "_id") -> DataFrame:
@@ -68,7 +72,7 @@ def state_as_of(history: DataFrame, cutoff: datetime, key: str = KEY) -> DataFra
     c = F.lit(cutoff).cast("timestamp_ntz")
     loaded = history.where(F.col("valid_from_dttm") < c)
     latest = latest_per_key(loaded, [key], ["valid_from_dttm", "id"])
-    return latest.where(F.col("valid_to_dttm") >= c).withColumn("valid_to_dttm", OPEN)
+    return latest.where(F.col("valid_to_dttm") >= c).withColumn("valid_to_dttm", open_end())
 
 
 def new_versions(rows: DataFrame, now: datetime, start_id: int | None, order: tuple[str, ...] = ("update_at", KEY, "response")) -> DataFrame:
@@ -76,7 +80,7 @@ def new_versions(rows: DataFrame, now: datetime, start_id: int | None, order: tu
 
     With ``start_id=None`` the id is left NULL (for callers that number later).
     """
-    stamped = rows.withColumn("valid_from_dttm", F.lit(now).cast("timestamp_ntz")).withColumn("valid_to_dttm", OPEN)
+    stamped = rows.withColumn("valid_from_dttm", F.lit(now).cast("timestamp_ntz")).withColumn("valid_to_dttm", open_end())
     if start_id is None:
         return stamped.withColumn("id", F.lit(None).cast("bigint")).select(*HISTORY_COLUMNS)
     return assign_sequence(stamped, list(order), start_id).select(*HISTORY_COLUMNS)
