@@ -60,7 +60,7 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, now: datetime = DEFAU
     src = inputs(spark, base_dir)
     history = run_extract_load(run, _history_or_empty(spark, base_dir), src.call_log, now)
     mart = build_mart(run, history)
-    check_mart(run, mart, fail=False)
+    check_mart(run, mart, fail=False, keep_failures=False)
     run.write(C.freshness(history, "valid_from_dttm", now), "source_freshness")
     return mart.select(KEY, "request_datetime", "location_latitude", "location_longitude", "region_code", "aqi", "category")
 

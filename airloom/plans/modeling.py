@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from airloom.config import FORECAST_URL
 from airloom.functions.json import parse
 from airloom.operators import checks as C
-from airloom.operators.forecast import forecast_header, with_first_reading
+from airloom.operators.forecast import first_reading, forecast_header, reading_columns
 from airloom.operators.history import current_versions, state_as_of
 from airloom.plans import layers as L
-from airloom.plans.common import DEFAULT_FIRST_RUN_TIME, DEFAULT_RUN_TIME, broadcast_if_small, inputs, start
+from airloom.plans.common import DEFAULT_FIRST_RUN_TIME, DEFAULT_RUN_TIME, broadcast_if_small, inputs, spread, start
 from airloom.sources.tables import RunTables
 
 KEY = "air_quality_id"
@@ -27,11 +27,15 @@ def forecast_calls(history: DataFrame) -> DataFrame:
     pass over the history, without the unnest-and-number of the layered
     models: the first reading is picked with array functions inside the row.
     """
-    calls = current_versions(history).where(F.col("url") == F.lit(FORECAST_URL))
-    req, resp = parse("request"), parse("response")
-    header = forecast_header(req, resp)
-    calls = calls.select("id", KEY, *[v.alias(k) for k, v in header.items()], "response")
-    return with_first_reading(calls).drop("response")
+    calls = spread(current_versions(history).where(F.col("url") == F.lit(FORECAST_URL)))
+    # Parse each payload once; later projections read the parsed values.
+    parsed = calls.select("id", KEY, parse("request").alias("_req"), parse("response").alias("_resp"))
+    header = forecast_header(F.col("_req"), F.col("_resp"))
+    with_reading = parsed.select("id", KEY, *[v.alias(k) for k, v in header.items()], first_reading(F.col("_resp")).alias("_reading"))
+    return with_reading.select(
+        "id", KEY, *HEADER_COLUMNS, *reading_columns(F.col("_reading")),
+        F.when(F.col("_reading").isNotNull(), F.lit(1).cast("bigint")).alias("hourly_forecasts_row_number"),
+    )
 
 
 def mart_from_calls(calls: DataFrame, key: str = KEY) -> DataFrame:
@@ -58,9 +62,13 @@ def build_mart(run: RunTables, history: DataFrame) -> DataFrame:
     return run.write(mart_from_calls(calls), "dm_air_quality")
 
 
-def check_mart(run: RunTables, mart: DataFrame, key: str = KEY, fail: bool = True) -> DataFrame:
-    """Run the mart tests, storing each test's failing rows; raise on a failed error test."""
-    report = C.run_checks(mart_checks(mart, key), store=lambda name, rows: run.write(rows, f"failures/{name}"))
+def check_mart(run: RunTables, mart: DataFrame, key: str = KEY, fail: bool = True, keep_failures: bool = True) -> DataFrame:
+    """Run the mart tests and write their report; raise on a failed error test if ``fail``.
+
+    With ``keep_failures`` each test's failing rows are written too.
+    """
+    store = (lambda name, rows: run.write(rows, f"failures/{name}")) if keep_failures else None
+    report = C.run_checks(mart_checks(mart, key), store=store)
     report = run.write(report, "check_report")
     if fail:
         C.enforce(report.collect())
@@ -74,7 +82,7 @@ def air_quality_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = start(spark, "air_quality_mart")
     mart = build_mart(run, inputs(spark, base_dir).history)
-    check_mart(run, mart, fail=False)
+    check_mart(run, mart, fail=False, keep_failures=False)
     return mart
 
 
