@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.config import OPEN_END
-from airloom.operators.keys import assign_sequence, latest_per_key, neighbour_in_key, running_count_in_key
+from airloom.operators.keys import assign_sequence, latest_per_key, neighbour_in_key, running_count_in_key, sized_keys
 from airloom.sources.schemas import HISTORY_COLUMNS, REQUIRED_DOCUMENT_FIELDS
 
 KEY = "air_quality_id"
@@ -116,7 +116,7 @@ def scd2_load(
             .where(F.col("_has_open").isNull() | F.col("_open_update_at").isNull() | (F.col("update_at") > F.col("_open_update_at")))
             .drop("_open_update_at", "_has_open")
         )
-    hit = batch.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_hit", F.lit(True))
+    hit = sized_keys(batch.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_hit", F.lit(True)))
     closing = F.col("_hit").isNotNull()
     if close == "open":
         closing = closing & is_open()

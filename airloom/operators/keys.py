@@ -22,6 +22,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in list(order) + rest]).select(*df.columns)
 
 
+# Distinct keys up to which a key set is broadcast to the large side of a join.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def sized_keys(keys_df: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Mark a key set for broadcast when counting shows at most ``limit`` rows.
+
+    The large table (the history or a target) then streams past the keys
+    without being shuffled; above the limit the join stays a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
+    if keys_df.limit(limit + 1).count() <= limit:
+        return F.broadcast(keys_df)
+    return keys_df
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct non-NULL key tuples (NULL keys never match in a join)."""
     cond = None

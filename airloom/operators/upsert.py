@@ -2,9 +2,9 @@
 
 Parquet cannot update rows, so each strategy returns the whole next table as a
 DataFrame: kept rows of the target plus the batch.  Matching runs as an
-anti-join against the batch's distinct keys; Spark's adaptive execution turns
-it into a broadcast join when the key set is measured small at run time and
-keeps the shuffle join (with skew splitting) otherwise.
+anti-join against the batch's distinct keys, broadcast when counting shows the
+key set within a limit (so the target is not shuffled) and a shuffle join with
+adaptive skew splitting beyond it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.operators.keys import distinct_keys, duplicate_keys
+from airloom.operators.keys import distinct_keys, duplicate_keys, sized_keys
 
 
 class DuplicateKeyError(ValueError):
@@ -35,7 +35,7 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, keys: str | Sequen
     if target is None:
         return batch
     keys = _keys(keys)
-    kept = target.join(distinct_keys(batch, keys), keys, "left_anti")
+    kept = target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti")
     return kept.unionByName(batch)
 
 
@@ -60,7 +60,7 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: str | Sequenc
         check_unique_keys(batch, keys)
     if target is None:
         return batch
-    return target.join(distinct_keys(batch, keys), keys, "left_anti").unionByName(batch)
+    return target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti").unionByName(batch)
 
 
 def max_value(df: DataFrame | None, col: str):
