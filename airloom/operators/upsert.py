@@ -35,7 +35,7 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, keys: str | Sequen
     if target is None:
         return batch
     keys = _keys(keys)
-    kept = target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti")
+    kept = target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
@@ -60,7 +60,8 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: str | Sequenc
         check_unique_keys(batch, keys)
     if target is None:
         return batch
-    return target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti").unionByName(batch)
+    kept = target.join(sized_keys(distinct_keys(batch, keys)), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(batch)
 
 
 def max_value(df: DataFrame | None, col: str):
