@@ -1,4 +1,4 @@
-"""Comparing a query's rows with reference SQL run by DuckDB over the same tables."""
+"""Comparing a query's rows with comparison SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

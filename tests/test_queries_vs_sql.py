@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as the SQL run by DuckDB."""
+"""Each query with comparison SQL returns the same rows as the SQL run by DuckDB."""
 
 import pytest
 
