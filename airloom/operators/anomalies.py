@@ -74,8 +74,11 @@ def freshness(df: DataFrame, ts_col: str) -> DataFrame:
 
 
 def event_freshness(df: DataFrame, event_col: str, load_col: str) -> DataFrame:
-    """Largest delay in seconds from event time to load time per day of the load time (distinct rows)."""
-    rows = df.distinct()
+    """Largest delay in seconds from event time to load time per day of the load time.
+
+    Repeated rows cannot change a maximum, so no deduplication is needed.
+    """
+    rows = df.select(event_col, load_col)
     delay = (F.unix_micros(F.col(load_col).cast("timestamp")) - F.unix_micros(F.col(event_col).cast("timestamp"))) / F.lit(1_000_000.0)
     daily = rows.groupBy(F.to_date(load_col).alias("bucket_date")).agg(F.max(delay).alias("value")).where(F.col("bucket_date").isNotNull())
     return score(fill_calendar(daily, calendar(daily)))

@@ -60,3 +60,16 @@ def split_late(docs: DataFrame, history: DataFrame, watermark: datetime, key: st
         key, ts_col, F.lit("too_late").alias("outcome"), hours_between(wm, F.col(ts_col)).alias("lag_hours")
     )
     return accepted.unionByName(late)
+
+
+def load_batch(docs: DataFrame, newest_update: datetime | None, lookback: timedelta = timedelta(days=1), key: str = "air_quality_id") -> DataFrame:
+    """Raw rows the next load takes: after the watermark, latest revision per key.
+
+    ``newest_update`` is the history's newest update_at (None for an empty
+    history).  Documents missing a required field fail the load.
+    """
+    from airloom.operators.history import to_raw_rows
+
+    watermark = (newest_update or EPOCH) - lookback
+    rows = to_raw_rows(extract_since(docs, "update_at", watermark))
+    return latest_per_key(rows, [key], ["update_at", "response"])

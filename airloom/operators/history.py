@@ -99,12 +99,14 @@ def scd2_load(
     skip_unchanged: bool = False,
     key: str = KEY,
     assign_ids: bool = True,
+    start_id: int | None = None,
 ) -> DataFrame:
     """Next state of the history after loading ``batch`` (raw rows, one per key) at ``now``.
 
     ``close="all"`` closes every stored version of an incoming key, open or
     not, so closed intervals may overlap; ``close="open"`` closes only open
-    versions.  With ``skip_unchanged`` a batch row adds a version only when its
+    versions.  New ids follow ``start_id`` (the history's largest id when not
+    given).  With ``skip_unchanged`` a batch row adds a version only when its
     key has no open version or its ``update_at`` is later than that of every
     open version, which makes replaying a batch a no-op.
     """
@@ -125,7 +127,9 @@ def scd2_load(
     kept = history.join(hit, key, "left").withColumn(
         "valid_to_dttm", F.when(closing, now_ts).otherwise(F.col("valid_to_dttm"))
     ).select(*HISTORY_COLUMNS)
-    added = new_versions(batch, now, max_id(history) if assign_ids else None)
+    if assign_ids and start_id is None:
+        start_id = max_id(history)
+    added = new_versions(batch, now, start_id if assign_ids else None)
     return kept.unionByName(added)
 
 

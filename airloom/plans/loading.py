@@ -7,11 +7,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.config import OPEN_END
+from airloom.config import EPOCH, OPEN_END
 from airloom.functions.json import json_kind, parse
 from airloom.operators import checks as C
 from airloom.operators.backfill import backfill_versions
-from airloom.operators.extract import extract_since, high_watermark, high_watermark_frame, latest_documents, split_late
+from airloom.operators.extract import extract_since, high_watermark, high_watermark_frame, load_batch, split_late
 from airloom.operators.history import scd2_load, to_raw_rows
 from airloom.operators.keys import assign_sequence, latest_per_key
 from airloom.plans.common import DEFAULT_RUN_TIME, inputs, start
@@ -34,17 +34,17 @@ def _history_or_empty(spark: SparkSession, base_dir: str) -> DataFrame:
         raise
 
 
-def load_batch(history: DataFrame, docs: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Raw rows the next load takes: after the watermark, latest revision per key."""
-    watermark = high_watermark(history, "update_at", lookback)
-    rows = to_raw_rows(extract_since(docs, "update_at", watermark))
-    return latest_per_key(rows, [KEY], ["update_at", "response"])
+def history_stats(history: DataFrame) -> tuple:
+    """Newest update_at and largest id of the history, in one aggregate."""
+    row = history.agg(F.max("update_at").alias("m"), F.max("id").alias("i")).first()
+    return row["m"], int(row["i"] or 0)
 
 
 def run_extract_load(run: RunTables, history: DataFrame, docs: DataFrame, now: datetime) -> DataFrame:
     """Load new documents into a new history table of the run and return it."""
-    batch = load_batch(history, docs)
-    return run.write(scd2_load(history, batch, now, close="all"), "air_quality_history")
+    newest, top_id = history_stats(history)
+    batch = load_batch(docs, newest)
+    return run.write(scd2_load(history, batch, now, close="all", start_id=top_id), "air_quality_history")
 
 
 def extract_load(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -136,7 +136,8 @@ def assign_version_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     start(spark, "assign_version_ids")
     src = inputs(spark, base_dir)
     hist_max = src.history.agg(F.max("id")).first()[0] or 0
-    rows = src.call_log.distinct()
+    # Rows equal in (_id, update_at) are copies: distinct over the ordering columns is distinct rows.
+    rows = src.call_log.select("_id", "update_at", "response").distinct()
     return assign_sequence(rows, ["update_at", "_id", "response"], hist_max).select("id", "_id", "update_at")
 
 
@@ -178,3 +179,19 @@ def raw_freshness_check(spark: SparkSession, base_dir: str, now: datetime = date
     """Age of the newest load time of the raw history against the warn and error limits."""
     start(spark, "raw_freshness_check")
     return C.freshness(inputs(spark, base_dir).history, "valid_from_dttm", now)
+
+
+def partitioned_extract_load(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The raw load of ``extract_load`` against a history partitioned by document creation day.
+
+    The given history is first laid out as a partitioned store; the load then
+    rewrites only the creation days its batch touches.  Returns the whole new
+    history, which equals the result of ``extract_load``.
+    """
+    from airloom.sources.history_store import PartitionedHistory
+
+    run = start(spark, "partitioned_extract_load")
+    src = inputs(spark, base_dir)
+    store = PartitionedHistory.create(spark, run.path("air_quality_history"), _history_or_empty(spark, base_dir))
+    store.load(src.call_log, now)
+    return store.read()

@@ -27,8 +27,10 @@ def oldest_successful_calls(spark: SparkSession, base_dir: str, k: int = 5) -> D
 def failed_calls_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed and timed-out calls per day, route and status, with the most frequent error text."""
     start(spark, "failed_calls_daily")
-    log = inputs(spark, base_dir).call_log.distinct()
+    log = inputs(spark, base_dir).call_log
     failed = log.where(F.col("status_code").isNull() | (F.col("status_code") != 200))
+    # Rows equal in (_id, update_at) are copies, so distinct rows are distinct over these columns.
+    failed = failed.select("_id", "update_at", "created_at", "url", "status_code", "response").distinct()
     return failed.groupBy(
         F.to_date("created_at").alias("call_date"), route_label("url", other="other").alias("route"), "status_code"
     ).agg(F.count(F.lit(1)).alias("calls"), F.mode("response", deterministic=True).alias("top_error"))
@@ -37,7 +39,8 @@ def failed_calls_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def endpoint_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate daily median, 95th and 99th percentile latency per route."""
     start(spark, "endpoint_latency_percentiles")
-    log = inputs(spark, base_dir).call_log.distinct()
+    # Rows equal in (_id, update_at) are copies: distinct over the columns used is distinct rows.
+    log = inputs(spark, base_dir).call_log.select("_id", "update_at", "created_at", "url").distinct()
     ms = (F.unix_micros(F.col("update_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(1000.0)
     q = F.percentile_approx(ms, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     out = log.groupBy(F.to_date("created_at").alias("call_date"), route_label("url", other="other").alias("route")).agg(

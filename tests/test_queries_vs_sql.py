@@ -15,6 +15,7 @@ QUERIES = {
     "stg_current": modeling.stg_current,
     "region_aqi_daily": modeling.region_aqi_daily,
     "extract_load": loading.extract_load,
+    "partitioned_extract_load": loading.partitioned_extract_load,
     "end_to_end_refresh": loading.end_to_end_refresh,
     "assign_version_ids": loading.assign_version_ids,
     "scd2_load_changes_only": loading.scd2_load_changes_only,
