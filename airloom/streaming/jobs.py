@@ -20,7 +20,7 @@ from airloom.functions.json import json_int, json_text, json_timestamp, parse
 from airloom.functions.text import hours_between
 from airloom.operators.forecast import first_reading, forecast_header
 from airloom.operators.history import current_versions, new_versions, to_raw_rows
-from airloom.operators.keys import latest_per_key
+from airloom.operators.keys import latest_per_key, sized_keys
 from airloom.operators.routing import route_label
 from airloom.sources.documents import read_history
 from airloom.sources.schemas import CALL_LOG_SCHEMA, HISTORY_COLUMNS, RAW_HISTORY_SCHEMA, REQUIRED_DOCUMENT_FIELDS
@@ -125,45 +125,106 @@ def fold_history(base: DataFrame, delta: DataFrame) -> DataFrame:
     return closed.select(*HISTORY_COLUMNS).unionByName(live.select(*HISTORY_COLUMNS))
 
 
+# Hash buckets of the open-version index and of appended versions; a batch reads only its keys' buckets.
+KEY_BUCKETS = 64
+BUCKET = T.StructField("_bucket", T.IntegerType())
+INDEX_COLUMNS = [KEY, "valid_from_dttm", "id", "update_at"]
+
+
+def key_bucket(col: str = KEY, buckets: int = KEY_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Range-partition on (bucket, key) so each task writes files for few buckets."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "_bucket", KEY)
+
+
+def _history_schema() -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields])
+
+
+def build_open_index(base: DataFrame, tables: RunTables) -> int:
+    """Write the narrow index of the base's open versions, bucketed by key; return the base's largest id.
+
+    Built once when a stream starts without one, so micro-batches never scan
+    the base history.
+    """
+    spark = base.sparkSession
+    try:
+        return int(spark.read.parquet(tables.path("base_stats")).first()["max_id"])
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    index = current_versions(base).select(*INDEX_COLUMNS).withColumn("_bucket", key_bucket())
+    _by_bucket(index).write.mode("overwrite").partitionBy("_bucket").parquet(tables.path("open_index"))
+    top = base.agg(F.max("id")).first()[0] or 0
+    # Written last: its presence marks a complete index.
+    spark.createDataFrame([(int(top),)], "max_id long").write.mode("overwrite").parquet(tables.path("base_stats"))
+    return int(top)
+
+
 def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoint: str, clock: Callable[[], datetime] = datetime.now, drain: bool = True):
     """Fold streamed documents into the history as new versions, replay-safe.
 
     A document adds a version only when its key has no open version or it is
     newer than the key's open version, so replays and repeats add nothing.
-    New versions are appended per micro-batch; the base table is not rewritten.
+    New versions are appended per micro-batch, bucketed by key; the base table
+    is never rewritten.  A micro-batch reads the open-version index and the
+    appended versions of its keys' buckets only.
     """
     spark = base.sparkSession
-    delta_path = tables.path("history_versions")
-    hist_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields])
+    delta_path, stats_path = tables.path("history_versions"), tables.path("version_stats")
+    base_top = build_open_index(base, tables)
+    index_schema = T.StructType([f for f in _history_schema().fields if f.name in INDEX_COLUMNS])
+    stats_schema = T.StructType([T.StructField("max_id", T.LongType())])
 
     def batch(df: DataFrame, epoch: int) -> None:
         now = clock().replace(microsecond=0)
-        rows = latest_per_key(to_raw_rows(df), [KEY], ["update_at", "response"])
-        delta = read_epochs(spark, delta_path, hist_schema, before=epoch).drop("epoch")
+        rows = latest_per_key(to_raw_rows(df), [KEY], ["update_at", "response"]).withColumn("_bucket", key_bucket())
+        # At most KEY_BUCKETS values reach the driver.
+        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if not buckets:
+            return
         keys = rows.select(KEY).distinct()
-        state = open_versions_now(base.join(keys, KEY, "left_semi"), delta.join(keys, KEY, "left_semi"))
-        newest = latest_per_key(state.select(KEY, "valid_from_dttm", "id", "update_at"), [KEY], ["valid_from_dttm", "id"])
-        newest = newest.select(KEY, F.col("update_at").alias("_open_update_at"), F.lit(True).alias("_has_open"))
-        changes = rows.join(newest, KEY, "left").where(
+        index = spark.read.schema(T.StructType(list(index_schema.fields) + [BUCKET])).parquet(tables.path("open_index"))
+        appended = read_epochs(spark, delta_path, _history_schema(), before=epoch, partitions=[BUCKET])
+        state = (
+            index.where(F.col("_bucket").isin(buckets)).select(*INDEX_COLUMNS)
+            .unionByName(appended.where(F.col("_bucket").isin(buckets)).select(*INDEX_COLUMNS))
+            .join(sized_keys(keys), KEY, "left_semi")
+        )
+        newest = latest_per_key(state, [KEY], ["valid_from_dttm", "id"]).select(
+            KEY, F.col("update_at").alias("_open_update_at"), F.lit(True).alias("_has_open")
+        )
+        changes = rows.drop("_bucket").join(newest, KEY, "left").where(
             F.col("_has_open").isNull() | F.col("_open_update_at").isNull() | (F.col("update_at") > F.col("_open_update_at"))
         ).drop("_open_update_at", "_has_open")
-        start_id = max(base.agg(F.max("id")).first()[0] or 0, delta.agg(F.max("id")).first()[0] or 0)
-        write_epoch(new_versions(changes, now, start_id), delta_path, epoch)
+        done = read_epochs(spark, stats_path, stats_schema, before=epoch).agg(F.max("max_id")).first()[0]
+        start_id = max(base_top, done or 0)
+        added = new_versions(changes, now, start_id).withColumn("_bucket", key_bucket())
+        write_epoch(_by_bucket(added), delta_path, epoch, ["_bucket"])
+        written = spark.read.parquet(f"{delta_path}/epoch={int(epoch)}").agg(F.max("id")).first()[0]
+        write_epoch(spark.createDataFrame([(int(written or start_id),)], stats_schema), stats_path, epoch)
 
     return run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), drain)
 
 
+def appended_versions(spark: SparkSession, tables: RunTables) -> DataFrame:
+    """Versions a streamed load appended, with the fixed history columns."""
+    return read_epochs(spark, tables.path("history_versions"), _history_schema(), partitions=[BUCKET]).select(*HISTORY_COLUMNS)
+
+
 def stream_extract_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the call log into the raw history; per key the open version afterwards."""
     prepare_session(spark)
     tables = RunTables(spark, "stream_extract_load")
     base = read_history(spark, base_dir)
     ckpt = tables.path("_checkpoint")
-    hist_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields])
     for _ in range(2):  # a restart resumes from the checkpoint
         load_stream(_call_log_files(spark, base_dir), base, tables, ckpt)
-    delta = read_epochs(spark, tables.path("history_versions"), hist_schema).drop("epoch")
-    opened = open_versions_now(base, delta)
+    opened = open_versions_now(base, appended_versions(spark, tables))
     return latest_per_key(opened.select(KEY, "update_at", "status_code", "url"), [KEY], ["update_at"])
 
 

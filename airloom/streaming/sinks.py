@@ -20,14 +20,20 @@ def epoch_path(table: str, epoch: int) -> str:
     return f"{table}/epoch={int(epoch)}"
 
 
-def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, table: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as the table's partition for ``epoch`` (replaces a replay)."""
-    df.write.mode("overwrite").parquet(epoch_path(table, epoch))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(epoch_path(table, epoch))
 
 
-def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of all committed epochs (or those before ``before``); empty if none yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None, partitions: Sequence[T.StructField] = ()) -> DataFrame:
+    """Rows of all committed epochs (or those before ``before``); empty if none yet.
+
+    ``partitions`` names partition columns written inside each epoch.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())] + list(partitions))
     try:
         df = spark.read.schema(full).parquet(table)
     except Exception as exc:

@@ -60,8 +60,7 @@ def test_stream_load_adds_only_changes(spark):
     S.load_stream(files_stream(spark, landing), base, tables, tables.path("_ckpt"), clock)
     land(spark, landing, [doc(1, 30), doc(2, 3)], "b2")  # key 1 revised, key 2 replayed
     S.load_stream(files_stream(spark, landing), base, tables, tables.path("_ckpt"), clock)
-    hist_schema = RAW_HISTORY_SCHEMA
-    delta = read_epochs(spark, tables.path("history_versions"), hist_schema).drop("epoch")
+    delta = S.appended_versions(spark, tables)
     assert delta.count() == 2
     full = S.fold_history(base, delta)
     opened = {r["air_quality_id"][-1]: r["update_at"] for r in full.where(F.col("valid_to_dttm") == OPEN_END).collect()}
