@@ -74,9 +74,59 @@ def json_kind(variant: Column) -> Column:
     return F.when(variant.isNull(), F.lit(None)).otherwise(expr)
 
 
-def json_subdocument_text(text: Column | str, path: str) -> Column:
+def _steps(path: str) -> list:
+    """Keys and array indexes of a simple path such as ``$.a.b[0].c``."""
+    out = []
+    for part in _path(path)[1:].split("."):
+        if not part:
+            continue
+        name, _, rest = part.partition("[")
+        if name:
+            out.append(name)
+        while rest:
+            idx, _, rest = rest.partition("]")
+            out.append(int(idx))
+            rest = rest.lstrip("[")
+    return out
+
+
+def _compact_texts(texts, steps, keep_null=False):
+    import json
+
+    import pandas as pd
+
+    def one(text):
+        if text is None:
+            return None
+        value = json.loads(text)
+        for step in steps:
+            if isinstance(step, int):
+                if not isinstance(value, list) or step >= len(value):
+                    return None
+            elif not isinstance(value, dict) or step not in value:
+                return None
+            value = value[step]
+        if value is None and not keep_null:
+            return None
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+    return pd.Series([one(t) for t in texts], dtype=object)
+
+
+def json_subdocument_text(text: Column | str, path: str = "$", keep_null: bool = False) -> Column:
     """Compact JSON text of the value at ``path`` of a JSON text column.
 
-    Keys keep their original order.  JSON null and a missing path give NULL.
+    Keys keep their original order, numbers print as the shortest text that
+    reads back to the same value, and a repeated key keeps its last value.
+    JSON null (unless ``keep_null``, which prints ``null``), a missing path or
+    a parent of the wrong type give NULL; malformed text fails.  Spark's own serialisers either sort object keys
+    (VARIANT) or print small and large doubles in exponent form, so this runs
+    as an Arrow-batched pandas function; extraction elsewhere stays on the JVM.
     """
-    return F.get_json_object(_c(text), _path(path))
+    steps = _steps(path)
+
+    @F.pandas_udf("string")
+    def compact(texts):
+        return _compact_texts(texts, steps, keep_null)
+
+    return compact(_c(text))

@@ -113,7 +113,8 @@ def normalize_response(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select(
         "_id", "update_at", "status_code",
         F.when(ok, json_kind(parse("body"))).otherwise(F.lit("string")).alias("stored_kind"),
-        F.when(ok, F.get_json_object("body", "$")).otherwise(F.col("body")).alias("stored_text"),
+        # Python functions run on every row, so only bodies of successful calls are handed over.
+        F.when(ok, json_subdocument_text(F.when(ok, F.col("body")), keep_null=True)).otherwise(F.col("body")).alias("stored_text"),
     )
 
 

@@ -28,10 +28,13 @@ def test_json_int_cast_is_strict(spark):
         df.select(json_int(parse("j"), "aqi")).collect()
 
 
-def test_subdocument_keeps_key_order_and_nulls(spark):
-    df = spark.createDataFrame([('{"h": [{"b": 1, "a": 2}]}',), ('{"h": null}',), ('{}',)], "j string")
+def test_subdocument_keeps_key_order_numbers_and_nulls(spark):
+    rows = [('{"h": [{"b": 1, "a": 0.0003, "s": "é"}]}',), ('{"h": null}',), ('{}',), ('"text"',), ('{"h": 1, "h": [2]}',)]
+    df = spark.createDataFrame(rows, "j string")
     got = [r[0] for r in df.select(json_subdocument_text("j", "h")).collect()]
-    assert got == ['[{"b":1,"a":2}]', None, None]
+    assert got == ['[{"b":1,"a":0.0003,"s":"é"}]', None, None, None, "[2]"]
+    root = [r[0] for r in spark.createDataFrame([("null",), ('{"a": [1, 2]}',)], "j string").select(json_subdocument_text("j", keep_null=True)).collect()]
+    assert root == ["null", '{"a":[1,2]}']
 
 
 def test_first_reading_skips_hours_without_indexes(spark):
