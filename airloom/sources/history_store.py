@@ -109,17 +109,22 @@ class PartitionedHistory:
         old_days = key_days.join(keys, KEY, "left_semi").select(DAY)
         new_days = batch.select(F.to_date("created_at").alias(DAY))
         # One value per creation day the load touches: bounded by the calendar, not by rows.
-        days = sorted({r[DAY] for r in old_days.union(new_days).distinct().collect()})
-        if not days:
+        found = {r[DAY] for r in old_days.union(new_days).distinct().collect()}
+        if not found:
             return []
-        touched = self.versions().where(F.col(DAY).isin(days)).select(*HISTORY_COLUMNS)
+        # Rows without a creation time sit in the NULL-day partition.
+        days = sorted(d for d in found if d is not None) + ([None] if None in found else [])
+        in_days = F.col(DAY).isin([d for d in days if d is not None])
+        if None in found:
+            in_days = in_days | F.col(DAY).isNull()
+        touched = self.versions().where(in_days).select(*HISTORY_COLUMNS)
         rebuilt = _with_day(scd2_load(touched, batch, now, close=close, skip_unchanged=skip_unchanged, start_id=top_id))
         _by_day(rebuilt).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/versions")
         staged = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{stage}/versions")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self._path("versions"))
         pairs = _with_day(batch).select(KEY, DAY).distinct().join(key_days, [KEY, DAY], "left_anti")
         pairs.write.mode("append").parquet(self._path("key_days"))
-        kept = [r for r in spark.read.schema(STATS_SCHEMA).parquet(self._path("day_stats")).collect() if r[DAY] not in set(days)]
+        kept = [r for r in spark.read.schema(STATS_SCHEMA).parquet(self._path("day_stats")).collect() if r[DAY] not in found]
         fresh = _day_stats(staged).collect()
         # The stats table has one row per creation day; it is small enough to rewrite whole.
         spark.createDataFrame(kept + fresh, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("day_stats"))
