@@ -37,9 +37,16 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", **optio
     Other formats and options pass through to the installed connector.
     """
     if fmt == "json":
-        # Read the payload fields as text so objects, arrays and strings all survive.
-        reader = spark.read.schema(CALL_LOG_SCHEMA).options(**options)
-        return _conform(reader.json(path), CALL_LOG_SCHEMA)
+        # Payloads are read as VARIANT and written back as JSON text, so a string
+        # payload stays a JSON string and objects and arrays keep their shape.
+        from pyspark.sql import types as T
+
+        fields = [
+            T.StructField(f.name, T.VariantType()) if f.name in ("request", "response") else f for f in CALL_LOG_SCHEMA.fields
+        ]
+        raw = spark.read.schema(T.StructType(fields)).options(**options).json(path)
+        raw = raw.withColumn("request", F.to_json("request")).withColumn("response", F.to_json("response"))
+        return _conform(raw, CALL_LOG_SCHEMA)
     reader = spark.read.format(fmt).schema(CALL_LOG_SCHEMA).options(**options)
     return _conform(reader.load(path), CALL_LOG_SCHEMA)
 
