@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,6 +184,14 @@ def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoin
     def batch(df: DataFrame, epoch: int) -> None:
         now = clock().replace(microsecond=0)
         rows = latest_per_key(to_raw_rows(df), [KEY], ["update_at", "response"]).withColumn("_bucket", key_bucket())
+        # Used three times below; a lost cached block is recomputed from the batch's files.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fold_batch(rows, epoch, now)
+        finally:
+            rows.unpersist()
+
+    def fold_batch(rows: DataFrame, epoch: int, now: datetime) -> None:
         # At most KEY_BUCKETS values reach the driver.
         buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
         if not buckets:
