@@ -57,9 +57,17 @@ def mart_checks(mart: DataFrame, key: str = KEY) -> list:
 
 
 def build_mart(run: RunTables, history: DataFrame) -> DataFrame:
-    """Write the call table and the mart of a run; returns the stored mart."""
-    calls = run.write(forecast_calls(history), "forecast_calls")
-    return run.write(mart_from_calls(calls), "dm_air_quality")
+    """Write the call table and the mart of a run; returns the stored mart.
+
+    The call table is bucketed by document key, so pairing headers with the
+    readings of their key is a co-located join: neither side is shuffled
+    (or the readings are broadcast when they are measured small).
+    """
+    calls = run.write_bucketed(forecast_calls(history), "forecast_calls", KEY)
+    try:
+        return run.write(mart_from_calls(calls), "dm_air_quality")
+    finally:
+        run.forget_catalog_tables()
 
 
 def check_mart(run: RunTables, mart: DataFrame, key: str = KEY, fail: bool = True, keep_failures: bool = True) -> DataFrame:

@@ -8,6 +8,9 @@ given) and is read back, which also cuts the lineage for later steps.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,7 +22,9 @@ class RunTables:
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         self.spark = spark
+        self.job = re.sub(r"[^a-z0-9_]", "_", job.lower())
         self.root = root.rstrip("/") if root else new_run_dir(spark, job)
+        self._catalog_tables: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -32,6 +37,33 @@ class RunTables:
         writer.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)) if not partition_by else self.spark.read.parquet(self.path(name))
 
+    def write_bucketed(self, df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+        """Write ``df`` hash-bucketed and sorted by ``key`` and return it as a bucketed table.
+
+        Joins and aggregations on ``key`` over the returned table need no
+        shuffle.  The rows are repartitioned by the key first so that each
+        bucket is one file.  The table is registered in the session catalog
+        under a name of this run (see ``forget_catalog_tables``).
+        """
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"airloom_{self.job}_{uuid.uuid4().hex[:12]}"
+        (
+            df.repartition(n, key)
+            .write.mode("overwrite")
+            .bucketBy(n, key)
+            .sortBy(key)
+            .option("path", self.path(name))
+            .saveAsTable(table)
+        )
+        self._catalog_tables.append(table)
+        return self.spark.table(table)
+
+    def forget_catalog_tables(self) -> None:
+        """Drop the catalog entries this run registered; their files stay in the run folder."""
+        for table in self._catalog_tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._catalog_tables = []
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add files to table ``name`` without rewriting what is there."""
         df.write.mode("append").parquet(self.path(name))
