@@ -176,16 +176,24 @@ def mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_tables(left: DataFrame, right: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Keys present on one side only (``incremental_only`` / ``full_only``) or with a differing column."""
-    lt = left.select(key, F.struct(*columns).alias("_l"), F.lit(True).alias("_in_l"))
-    rt = right.select(key, F.struct(*columns).alias("_r"), F.lit(True).alias("_in_r"))
-    j = lt.join(rt, key, "full_outer")
-    side = (
-        F.when(F.col("_in_r").isNull(), F.lit("incremental_only"))
-        .when(F.col("_in_l").isNull(), F.lit("full_only"))
-        .when(~F.col("_l").eqNullSafe(F.col("_r")), F.lit("different"))
-    )
-    return j.select(key, side.alias("side")).where(F.col("side").isNotNull()).distinct()
+    """Keys present on one side only (``incremental_only`` / ``full_only``) or whose rows differ.
+
+    Each side is reduced to distinct (key, row) with a row count and the two
+    are matched on the whole row, NULL equal to NULL, so a key with many rows
+    is compared as a multiset without pairing every row with every other.
+    """
+    cols = [key, *columns]
+    lt = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nl")).alias("l")
+    rt = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nr")).alias("r")
+    matched = lt.join(rt, [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in cols], "full_outer")
+    mismatched = matched.where(~F.coalesce(F.col("l._nl") == F.col("r._nr"), F.lit(False))).select(
+        F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key)
+    ).distinct()
+    in_left = left.select(key).distinct().withColumn("_in_l", F.lit(True))
+    in_right = right.select(key).distinct().withColumn("_in_r", F.lit(True))
+    flagged = mismatched.join(in_left, key, "left").join(in_right, key, "left")
+    side = F.when(F.col("_in_r").isNull(), F.lit("incremental_only")).when(F.col("_in_l").isNull(), F.lit("full_only")).otherwise(F.lit("different"))
+    return flagged.select(key, side.alias("side"))
 
 
 def region_aqi_daily(spark: SparkSession, base_dir: str) -> DataFrame:

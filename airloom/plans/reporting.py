@@ -31,9 +31,28 @@ def failed_calls_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = log.where(F.col("status_code").isNull() | (F.col("status_code") != 200))
     # Rows equal in (_id, update_at) are copies, so distinct rows are distinct over these columns.
     failed = failed.select("_id", "update_at", "created_at", "url", "status_code", "response").distinct()
-    return failed.groupBy(
-        F.to_date("created_at").alias("call_date"), route_label("url", other="other").alias("route"), "status_code"
-    ).agg(F.count(F.lit(1)).alias("calls"), F.mode("response", deterministic=True).alias("top_error"))
+    labelled = failed.select(
+        F.to_date("created_at").alias("call_date"), route_label("url", other="other").alias("route"), "status_code", "response"
+    )
+    return top_text_per_group(labelled, ["call_date", "route", "status_code"], "response", "calls", "top_error")
+
+
+def top_text_per_group(df: DataFrame, group: list[str], text: str, count_out: str, text_out: str) -> DataFrame:
+    """Rows per group and the group's most frequent ``text`` (smallest text on ties).
+
+    Texts are counted per (group, text) first, so a large group is spread over
+    many tasks instead of holding all its distinct texts in one buffer; the
+    top count and the smallest text reaching it are then found per group.
+    NULL group values form their own groups.
+    """
+    per_text = df.groupBy(*group, text).agg(F.count(F.lit(1)).alias("_n"))
+    best = per_text.groupBy(*group).agg(F.sum("_n").alias(count_out), F.max("_n").alias("_top"))
+    t, b = per_text.alias("t"), best.alias("b")
+    cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group] + [F.col("t._n") == F.col("b._top")]
+    winners = t.join(b, cond).select(*[F.col(f"t.{c}").alias(c) for c in group], F.col(f"t.{text}").alias(text))
+    top = winners.groupBy(*group).agg(F.min(text).alias(text_out)).alias("w")
+    cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}")) for c in group]
+    return b.join(top, cond).select(*[F.col(f"b.{c}").alias(c) for c in group], F.col(f"b.{count_out}"), F.col(f"w.{text_out}"))
 
 
 def endpoint_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:

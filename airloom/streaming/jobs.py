@@ -77,7 +77,7 @@ def ingest_documents(stream: DataFrame, tables: RunTables, checkpoint: str, drai
     def batch(df: DataFrame, epoch: int) -> None:
         bad = _missing_required()
         write_epoch(df.where(bad), quarantine, epoch)
-        append_new(df.where(~bad), docs, epoch, ["_id", "update_at"])
+        append_new(df.where(~bad), docs, epoch, ["_id", "update_at"], day_of="update_at")
 
     return run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), drain)
 
@@ -89,7 +89,14 @@ def stream_call_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     ckpt = tables.path("_checkpoint")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         ingest_documents(_call_log_files(spark, base_dir), tables, ckpt)
-    return read_epochs(spark, tables.path("documents"), CALL_LOG_SCHEMA).select("_id", "update_at", "url", "status_code")
+    return stored_documents(spark, tables).select("_id", "update_at", "url", "status_code")
+
+
+def stored_documents(spark: SparkSession, tables: RunTables) -> DataFrame:
+    """The deduplicated documents an ingest stream has stored."""
+    from airloom.streaming.sinks import DAY
+
+    return read_epochs(spark, tables.path("documents"), CALL_LOG_SCHEMA, partitions=[DAY]).select(*CALL_LOG_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- raw load
@@ -262,13 +269,15 @@ def stream_forecast_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     target, ckpt = tables.path("forecast_readings"), tables.path("_checkpoint")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        append_new(df, target, epoch, ["_id", "update_at"])
+        append_new(df, target, epoch, ["_id", "update_at"], day_of="update_at")
 
     for _ in range(2):
         stream = first_readings(_call_log_files(spark, base_dir))
         run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", ckpt))
     schema = "_id string, update_at timestamp_ntz, request_datetime timestamp_ntz, region_code string, aqi int, category string"
-    return read_epochs(spark, target, T._parse_datatype_string(schema)).drop("epoch")
+    from airloom.streaming.sinks import DAY
+
+    return read_epochs(spark, target, T._parse_datatype_string(schema), partitions=[DAY]).drop("epoch", "_day")
 
 
 # ---------------------------------------------------------------- monitors

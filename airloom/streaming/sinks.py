@@ -45,10 +45,26 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: i
     return df
 
 
-def append_new(batch: DataFrame, table: str, epoch: int, keys: Sequence[str]) -> None:
-    """Append batch rows whose keys the table does not hold yet, each key once."""
+DAY = T.StructField("_day", T.DateType())
+
+
+def append_new(batch: DataFrame, table: str, epoch: int, keys: Sequence[str], day_of: str | None = None) -> None:
+    """Append batch rows whose keys the table does not hold yet, each key once.
+
+    With ``day_of`` (a timestamp column among the keys) rows are stored by its
+    day, and a batch compares only with the stored days it touches, so the
+    cost of a micro-batch does not grow with everything stored before it.
+    """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
-    seen = read_epochs(spark, table, batch.schema, before=epoch).select(*keys)
-    fresh = fresh.join(seen, list(keys), "left_anti")
-    write_epoch(fresh, table, epoch)
+    seen = read_epochs(spark, table, batch.schema, before=epoch, partitions=[DAY] if day_of else ())
+    if day_of:
+        fresh = fresh.withColumn("_day", F.to_date(day_of))
+        # One value per calendar day in the batch reaches the driver.
+        days = [r[0] for r in fresh.select("_day").distinct().collect()]
+        in_days = F.col("_day").isin([d for d in days if d is not None])
+        if None in days:
+            in_days = in_days | F.col("_day").isNull()
+        seen = seen.where(in_days)
+    fresh = fresh.join(seen.select(*keys), list(keys), "left_anti")
+    write_epoch(fresh, table, epoch, ["_day"] if day_of else ())

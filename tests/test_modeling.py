@@ -68,3 +68,10 @@ def test_ods_and_hourly_layers_type_the_first_reading(spark):
     assert rows["A"]["processed_src_dttm"] == NOW
     hourly = {r["air_quality_id"]: r["forecast__indexes_aqi"] for r in L.ods_hourly(ods).collect()}
     assert hourly == {"A": 10, "D": 99, "E": 10}
+
+
+def test_compare_tables_compares_rows_as_multisets(spark):
+    left = spark.createDataFrame([("A", 1), ("A", 1), ("B", None), ("C", 3)], "k string, v int")
+    right = spark.createDataFrame([("A", 1), ("B", None), ("D", 4)], "k string, v int")
+    got = sorted(tuple(r) for r in M.compare_tables(left, right, "k", ["v"]).collect())
+    assert got == [("A", "different"), ("C", "incremental_only"), ("D", "full_only")]

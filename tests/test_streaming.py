@@ -41,7 +41,7 @@ def test_ingest_dedupes_across_batches_and_restarts(spark):
     land(spark, landing, [doc(1, 0), doc(3, 7), tuple(bad)], "b2")
     S.ingest_documents(files_stream(spark, landing), tables, ckpt)
     S.ingest_documents(files_stream(spark, landing), tables, ckpt)  # restart with nothing new
-    got = read_epochs(spark, tables.path("documents"), CALL_LOG_SCHEMA).select("_id", "update_at").collect()
+    got = S.stored_documents(spark, tables).select("_id", "update_at").collect()
     assert sorted(r["_id"][-1] for r in got) == ["1", "2", "3"]
     assert read_epochs(spark, tables.path("quarantine"), CALL_LOG_SCHEMA).count() == 1
 
