@@ -1,7 +1,8 @@
 """Streaming jobs: ingest, raw load, first readings, volume and lateness monitors.
 
 Each job reads call-log files as a stream with the fixed envelope schema and
-keeps a checkpoint, so a stopped job resumes where it left off.  Sinks are
+keeps a checkpoint in its run folder, so calling it again with the same
+``root`` resumes where it left off and takes only files that arrived since.  Sinks are
 written per micro-batch with ``foreachBatch`` (see ``airloom.streaming.sinks``)
 or, for the counts, by Spark's stateful aggregation.
 """
@@ -82,13 +83,12 @@ def ingest_documents(stream: DataFrame, tables: RunTables, checkpoint: str, drai
     return run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), drain)
 
 
-def stream_call_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the call log as a stream into the deduplicated document table (run, then resumed)."""
+def stream_call_log_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the call log as a stream into the deduplicated document table."""
     prepare_session(spark)
-    tables = RunTables(spark, "stream_call_log_ingest")
+    tables = RunTables(spark, "stream_call_log_ingest", root)
     ckpt = tables.path("_checkpoint")
-    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        ingest_documents(_call_log_files(spark, base_dir), tables, ckpt)
+    ingest_documents(_call_log_files(spark, base_dir), tables, ckpt)
     return stored_documents(spark, tables).select("_id", "update_at", "url", "status_code")
 
 
@@ -232,14 +232,13 @@ def appended_versions(spark: SparkSession, tables: RunTables) -> DataFrame:
     return read_epochs(spark, tables.path("history_versions"), _history_schema(), partitions=[BUCKET]).select(*HISTORY_COLUMNS)
 
 
-def stream_extract_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_extract_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Stream the call log into the raw history; per key the open version afterwards."""
     prepare_session(spark)
-    tables = RunTables(spark, "stream_extract_load")
+    tables = RunTables(spark, "stream_extract_load", root)
     base = read_history(spark, base_dir)
     ckpt = tables.path("_checkpoint")
-    for _ in range(2):  # a restart resumes from the checkpoint
-        load_stream(_call_log_files(spark, base_dir), base, tables, ckpt)
+    load_stream(_call_log_files(spark, base_dir), base, tables, ckpt)
     opened = open_versions_now(base, appended_versions(spark, tables))
     return latest_per_key(opened.select(KEY, "update_at", "status_code", "url"), [KEY], ["update_at"])
 
@@ -262,18 +261,17 @@ def first_readings(docs: DataFrame) -> DataFrame:
     )
 
 
-def stream_forecast_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream forecast calls straight into a table of first readings (run, then resumed)."""
+def stream_forecast_readings(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream forecast calls straight into a table of first readings."""
     prepare_session(spark)
-    tables = RunTables(spark, "stream_forecast_readings")
+    tables = RunTables(spark, "stream_forecast_readings", root)
     target, ckpt = tables.path("forecast_readings"), tables.path("_checkpoint")
 
     def batch(df: DataFrame, epoch: int) -> None:
         append_new(df, target, epoch, ["_id", "update_at"], day_of="update_at")
 
-    for _ in range(2):
-        stream = first_readings(_call_log_files(spark, base_dir))
-        run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", ckpt))
+    stream = first_readings(_call_log_files(spark, base_dir))
+    run_stream(stream.writeStream.foreachBatch(batch).option("checkpointLocation", ckpt))
     schema = "_id string, update_at timestamp_ntz, request_datetime timestamp_ntz, region_code string, aqi int, category string"
     from airloom.streaming.sinks import DAY
 
@@ -301,19 +299,18 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("calls"))
 
 
-def stream_volume_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_volume_monitor(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Hourly call counts per route and outcome, kept current as the call log streams in."""
     prepare_session(spark)
-    tables = RunTables(spark, "stream_volume_monitor")
+    tables = RunTables(spark, "stream_volume_monitor", root)
     target, ckpt = tables.path("hourly_counts"), tables.path("_checkpoint")
 
     def batch(df: DataFrame, epoch: int) -> None:
         # Complete mode hands over every count; the counts table is replaced by it.
         df.write.mode("overwrite").parquet(target)
 
-    for _ in range(2):
-        counts = hourly_volume(_call_log_files(spark, base_dir))
-        run_stream(counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", ckpt))
+    counts = hourly_volume(_call_log_files(spark, base_dir))
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", ckpt))
     return spark.read.parquet(target).select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "route", "outcome", "calls")
 
 
@@ -330,10 +327,10 @@ def late_rows(batch: DataFrame, newest_seen: datetime | None, lag: timedelta = t
     return rows.where(F.col("update_at") < seen - F.lit(lag)).select("_id", "update_at", seen.alias("newest_seen"), hours_between(seen, "update_at").alias("behind_hours"))
 
 
-def stream_late_data_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_data_monitor(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Report documents back-dated more than a day behind the newest update already seen."""
     prepare_session(spark)
-    tables = RunTables(spark, "stream_late_data_monitor")
+    tables = RunTables(spark, "stream_late_data_monitor", root)
     late_path, state_path, ckpt = tables.path("late_documents"), tables.path("newest_seen"), tables.path("_checkpoint")
     state_schema = T.StructType([T.StructField("newest_seen", T.TimestampNTZType())])
 
@@ -342,8 +339,7 @@ def stream_late_data_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
         write_epoch(late_rows(df, prev), late_path, epoch)
         write_epoch(df.agg(F.greatest(F.max("update_at"), F.lit(prev).cast("timestamp_ntz")).alias("newest_seen")), state_path, epoch)
 
-    for _ in range(2):
-        run_stream(_call_log_files(spark, base_dir).writeStream.foreachBatch(batch).option("checkpointLocation", ckpt))
+    run_stream(_call_log_files(spark, base_dir).writeStream.foreachBatch(batch).option("checkpointLocation", ckpt))
     schema = T.StructType([
         T.StructField("_id", T.StringType()), T.StructField("update_at", T.TimestampNTZType()),
         T.StructField("newest_seen", T.TimestampNTZType()), T.StructField("behind_hours", T.DoubleType()),

@@ -81,3 +81,16 @@ def test_late_rows_against_newest_seen(spark):
     df = spark.createDataFrame([doc(1, 0), doc(2, 60 * 30)], CALL_LOG_SCHEMA)
     late = S.late_rows(df, T0 + timedelta(days=2)).collect()
     assert [r["_id"][-1] for r in late] == ["1"] and abs(late[0]["behind_hours"] - (48 - 1 / 3600)) < 1e-9
+
+
+def test_jobs_resume_from_their_run_folder(spark):
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="resume-")
+    first = sorted(tuple(r) for r in S.stream_forecast_readings(spark, base, root).collect())
+    again = sorted(tuple(r) for r in S.stream_forecast_readings(spark, base, root).collect())
+    assert first and again == first
+    root2 = tempfile.mkdtemp(prefix="resume-")
+    loaded = sorted(tuple(r) for r in S.stream_extract_load(spark, base, root2).collect())
+    assert sorted(tuple(r) for r in S.stream_extract_load(spark, base, root2).collect()) == loaded
