@@ -15,7 +15,7 @@ from airloom.operators.extract import extract_since, high_watermark, high_waterm
 from airloom.operators.history import scd2_load, to_raw_rows
 from airloom.operators.keys import assign_sequence, latest_per_key
 from airloom.plans.common import DEFAULT_RUN_TIME, inputs, start
-from airloom.plans.modeling import build_mart, check_mart
+from airloom.plans.modeling import check_mart
 from airloom.sources.documents import read_documents, read_history, table_path
 from airloom.sources.schemas import HISTORY_COLUMNS, RAW_HISTORY_SCHEMA
 from airloom.sources.tables import RunTables, ensure_table
@@ -55,11 +55,20 @@ def extract_load(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN
 
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """One scheduled run: raw load, then staging to mart, mart tests and source freshness."""
+    """One scheduled run: raw load, then every model layer, mart tests and source freshness.
+
+    The new history is written, then forecast staging, ODS headers, hourly
+    first readings and the mart are rebuilt from its open forecast versions.
+    """
+    from airloom.plans import layers as L
+
     run = start(spark, "end_to_end_refresh")
     src = inputs(spark, base_dir)
     history = run_extract_load(run, _history_or_empty(spark, base_dir), src.call_log, now)
-    mart = build_mart(run, history)
+    stg = run.write(L.stg_forecast(history, None, now), "stg_air_quality_forecast")
+    ods = run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
+    hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
+    mart = run.write(L.mart(ods, hourly), "dm_air_quality")
     check_mart(run, mart, fail=False, keep_failures=False)
     run.write(C.freshness(history, "valid_from_dttm", now), "source_freshness")
     return mart.select(KEY, "request_datetime", "location_latitude", "location_longitude", "region_code", "aqi", "category")
