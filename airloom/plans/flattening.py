@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.config import FORECAST_URL
-from airloom.functions.json import json_kind, json_text, json_timestamp, json_double, json_int, json_subdocument_text, parse, json_value
+from airloom.functions.json import json_double, json_int, json_kind, json_subdocument_text, json_text, json_timestamp, parse
 from airloom.functions.text import mask_url
 from airloom.operators.forecast import hourly_elements, index_readings
 from airloom.operators.history import current_versions

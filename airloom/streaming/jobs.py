@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from airloom.config import FORECAST_URL, OPEN_END, ROUTES, prepare_session
 from airloom.functions.json import json_int, json_text, json_timestamp, parse
 from airloom.functions.text import hours_between
-from airloom.operators.forecast import first_reading, forecast_header
+from airloom.operators.forecast import first_reading
 from airloom.operators.history import current_versions, new_versions, to_raw_rows
 from airloom.operators.keys import latest_per_key, sized_keys
 from airloom.operators.routing import route_label

@@ -4,8 +4,6 @@ import json
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from airloom.functions.json import json_kind, parse
 from airloom.operators.requests import call_documents, enrich
