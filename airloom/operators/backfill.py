@@ -47,32 +47,63 @@ def daily_watermarks(docs: DataFrame, days: list[datetime], lookback: timedelta)
     return out
 
 
-def backfill_versions(docs: DataFrame, first: date, last: date, lookback: timedelta = timedelta(days=1), key: str = "_id") -> DataFrame:
-    """Versions left by daily loads from ``first`` to ``last``, closed as each load closes them.
+def loaded_versions(
+    docs: DataFrame,
+    days: list[datetime],
+    marks: list[datetime],
+    loads: range | None = None,
+    key: str = "_id",
+) -> DataFrame:
+    """New versions the daily loads add, without closing times.
 
-    Columns: the document fields, ``air_quality_id``, ``valid_from_dttm`` (load
-    time) and ``valid_to_dttm`` (the key's last load for older versions,
-    OPEN_END for the latest).  Ids are not assigned.
+    ``days`` are the load times and ``marks`` their watermarks; ``loads``
+    (1-based load numbers) restricts the result to some of the loads, and the
+    call log is then read only over the update times those loads can see.
+    Columns: the document fields, ``air_quality_id`` and ``valid_from_dttm``.
     """
-    days = load_days(first, last)
-    marks = daily_watermarks(docs, days, lookback)
+    loads = loads or range(1, len(days) + 1)
     day_arr = F.array(*[F.lit(d).cast("timestamp_ntz") for d in days])
     wm_arr = F.array(*[F.lit(w).cast("timestamp_ntz") for w in marks])
     u = F.col("update_at")
-    # Loads are numbered 1..n; a row is seen by loads lo..hi.
-    lo = F.size(F.filter(day_arr, lambda d: d <= u)) + 1
-    hi = F.least(F.size(F.filter(wm_arr, lambda w: w < u)), F.lit(len(days)))
-    seen = docs.where(u.isNotNull()).select("*", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
+    first, last = loads[0], loads[-1]
+    # Literal bounds reach the scan: these loads see update times in (min watermark, last load time).
+    visible = docs.where(
+        (u > F.lit(min(marks[first - 1 : last])).cast("timestamp_ntz")) & (u < F.lit(days[last - 1]).cast("timestamp_ntz"))
+    )
+    # A row is seen by loads lo..hi: from the first load after it to the last whose watermark is below it.
+    lo = F.greatest(F.size(F.filter(day_arr, lambda d: d <= u)) + 1, F.lit(first))
+    hi = F.least(F.size(F.filter(wm_arr, lambda w: w < u)), F.lit(last))
+    seen = visible.select("*", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     per_load = seen.select("*", F.explode(F.sequence("_lo", "_hi")).alias("_load")).drop("_lo", "_hi")
     rest = [c for c in docs.columns if c not in (key, "update_at", "response")]
     best = per_load.groupBy(key, "_load").agg(F.max(F.struct("update_at", "response", *rest)).alias("_v"))
-    versions = best.select(
+    return best.select(
         F.col(key).cast("string").alias("air_quality_id"),
         "_v.*",
         F.element_at(day_arr, F.col("_load")).alias("valid_from_dttm"),
     )
+
+
+def close_versions(versions: DataFrame) -> DataFrame:
+    """Apply the closing times of loads that close every version of the keys they load.
+
+    Each load closes all stored versions of its keys at its own time, so in
+    the end every version but the latest ends at the key's last load.
+    """
     last_load = versions.groupBy("air_quality_id").agg(F.max("valid_from_dttm").alias("_last"))
     return versions.join(last_load, "air_quality_id").withColumn(
         "valid_to_dttm",
         F.when(F.col("valid_from_dttm") == F.col("_last"), F.lit(OPEN_END).cast("timestamp_ntz")).otherwise(F.col("_last")),
     ).drop("_last")
+
+
+def backfill_versions(docs: DataFrame, first: date, last: date, lookback: timedelta = timedelta(days=1), key: str = "_id") -> DataFrame:
+    """Versions left by daily loads from ``first`` to ``last``, closed as each load closes them.
+
+    Columns: the document fields, ``air_quality_id``, ``valid_from_dttm`` (load
+    time) and ``valid_to_dttm`` (the key's last load for older versions,
+    OPEN_END for the latest).  Ids are not assigned.
+    """
+    days = load_days(first, last)
+    marks = daily_watermarks(docs, days, lookback)
+    return close_versions(loaded_versions(docs, days, marks, key=key))

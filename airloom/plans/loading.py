@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airloom.functions.json import json_kind, parse
 from airloom.operators import checks as C
-from airloom.operators.backfill import backfill_versions
 from airloom.operators.extract import extract_since, high_watermark, high_watermark_frame, load_batch, split_late
 from airloom.operators.history import scd2_load, to_raw_rows
 from airloom.operators.keys import assign_sequence, latest_per_key
@@ -73,21 +72,54 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, now: datetime = DEFAU
     return mart.select(KEY, "request_datetime", "location_latitude", "location_longitude", "region_code", "aqi", "category")
 
 
-def history_backfill(spark: SparkSession, base_dir: str, first: date = date(2026, 9, 1), last: date = date(2026, 12, 1)) -> DataFrame:
+def history_backfill(
+    spark: SparkSession,
+    base_dir: str,
+    first: date = date(2026, 9, 1),
+    last: date = date(2026, 12, 1),
+    root: str | None = None,
+    days_per_write: int = 7,
+) -> DataFrame:
     """Rebuild the raw history from the call log as daily loads from ``first`` to ``last`` would.
 
-    The history is written partitioned by load day, so the state after any
-    daily load is the partitions up to that day; a rerun rewrites it whole.
-    Returns per key the number of versions and its latest version's times.
+    The versions each load adds are written as the ``load_date`` partition of
+    that load, ``days_per_write`` loads per write (1 writes after every daily
+    load), and a marker records each completed write, so calling the job
+    again with the same ``root`` resumes after the last completed write.  Closing times follow from the loads
+    themselves and are applied on read.  Returns per key the number of
+    versions and its latest version's times.
     """
-    run = start(spark, "history_backfill")
+    from airloom.operators.backfill import close_versions, daily_watermarks, load_days, loaded_versions
+
+    run = start(spark, "history_backfill", root)
     docs = inputs(spark, base_dir).call_log
-    versions = run.write(backfill_versions(docs, first, last), "air_quality_history")
+    days = load_days(first, last)
+    # One row per calendar day of the call log reaches the driver.
+    marks = daily_watermarks(docs, days, LOOKBACK)
+    done = _completed_loads(spark, run.path("_completed"))
+    target = run.path("air_quality_history")
+    for begin in range(1, len(days) + 1, days_per_write):
+        loads = range(begin, min(begin + days_per_write, len(days) + 1))
+        if all(days[n - 1] in done for n in loads):
+            continue
+        added = loaded_versions(docs, days, marks, loads).withColumn("load_date", F.to_date("valid_from_dttm"))
+        added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(target)
+        spark.createDataFrame([(days[n - 1],) for n in loads], "load_time timestamp_ntz").write.mode("append").parquet(run.path("_completed"))
+    versions = close_versions(spark.read.parquet(target).drop("load_date"))
     latest = latest_per_key(versions.select(KEY, "valid_from_dttm", "update_at"), [KEY], ["valid_from_dttm"])
     counts = versions.groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
     return counts.join(latest, KEY).select(KEY, "versions", "update_at", "valid_from_dttm")
 
 
+def _completed_loads(spark: SparkSession, path: str) -> set:
+    try:
+        return {r[0] for r in spark.read.schema("load_time timestamp_ntz").parquet(path).collect()}
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return set()
+        raise
+
+
 def raw_table_bootstrap(spark: SparkSession, base_dir: str, table: str = "air_quality_history", database: str = "raw") -> DataFrame:
     """Create the raw-history table if absent (here it exists) and describe its columns."""
     run = start(spark, "raw_table_bootstrap")

@@ -53,3 +53,18 @@ def test_second_load_rewrites_only_touched_days(spark):
     h2 = scd2_load(h1, load_batch(docs2, newest), T0 + timedelta(days=4), start_id=3)
     assert rows_of(store.read()) == rows_of(h2)
     assert store.stats() == (T0 + timedelta(days=3, hours=1), 5)
+
+
+def test_backfill_resumes_from_completed_days(spark):
+    import tempfile
+    from datetime import date
+
+    base = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="backfill-")
+    # A first run that stops after the loads of September.
+    loading.history_backfill(spark, base, date(2026, 9, 1), date(2026, 9, 30), root=root)
+    written = set(os.listdir(f"{root}/air_quality_history"))
+    resumed = rows_of(loading.history_backfill(spark, base, root=root))
+    fresh = rows_of(loading.history_backfill(spark, base))
+    assert resumed == fresh
+    assert written <= set(os.listdir(f"{root}/air_quality_history"))
