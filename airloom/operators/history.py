@@ -133,10 +133,13 @@ def scd2_load(
     return kept.unionByName(added)
 
 
-def _load_day(df: DataFrame) -> DataFrame:
-    # A key gets at most one version per load, so a (key, load day) group is
-    # bounded by the loads per day however hot the key is.
-    return df.withColumn("_day", F.to_date("valid_from_dttm"))
+def load_hour_bucket(df: DataFrame, col: str = "_bucket") -> DataFrame:
+    """Add the hour of each version's load time as an ordering bucket.
+
+    A key gets at most one version per load, so a (key, load hour) group
+    holds at most the loads of one hour, however many versions the key has.
+    """
+    return df.withColumn(col, F.date_trunc("hour", F.col("valid_from_dttm")).cast("timestamp_ntz"))
 
 
 def repair_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
@@ -147,7 +150,7 @@ def repair_intervals(history: DataFrame, key: str = KEY) -> DataFrame:
     last is open.
     """
     cols = history.columns
-    nxt = neighbour_in_key(_load_day(history), key, ["valid_from_dttm", "id"], ["valid_from_dttm"], "_day", "next", "_next_")
+    nxt = neighbour_in_key(load_hour_bucket(history), key, ["valid_from_dttm", "id"], ["valid_from_dttm"], "_bucket", "next", "_next_")
     return nxt.withColumn(
         "valid_to_dttm", F.when(F.col("_next_present"), F.col("_next_valid_from_dttm")).otherwise(F.col("valid_to_dttm"))
     ).select(*cols)
@@ -164,12 +167,12 @@ def dedupe_versions(history: DataFrame, key: str = KEY, content: tuple[str, ...]
     """
     cols = history.columns
     order = ["valid_from_dttm", "id"]
-    prev = neighbour_in_key(_load_day(history), key, order, list(content), "_day", "prev", "_p_")
+    prev = neighbour_in_key(load_hour_bucket(history), key, order, list(content), "_bucket", "prev", "_p_")
     same = F.col("_p_present")
     for c in content:
         same = same & F.col(f"_p_{c}").eqNullSafe(F.col(c))
     marked = prev.withColumn("_kept", ~F.coalesce(same, F.lit(False)))
-    runs = running_count_in_key(marked, key, order, "_kept", "_day", "_run")
+    runs = running_count_in_key(marked, key, order, "_kept", "_bucket", "_run")
     ends = runs.groupBy(key, "_run").agg(F.max(F.struct(*[F.col(c) for c in order], F.col("valid_to_dttm").alias("_to"))).alias("_end"))
     kept = runs.where(F.col("_kept")).join(ends, [key, "_run"])
     return kept.withColumn("valid_to_dttm", F.col("_end._to")).select(*cols)

@@ -111,7 +111,7 @@ def neighbour_in_key(
 
     A plain window over the key would put a hot key's rows in one task.  Rows
     are instead windowed per (key, ``bucket``), where ``bucket`` is a coarse
-    ordering column such as the load day that bounds each group; the first (or
+    ordering column such as the load hour that bounds each group; the first (or
     last) row of a bucket takes its neighbour from the adjacent non-empty
     bucket of the key, found on a table of one row per (key, bucket).
     ``<prefix>present`` tells a real neighbour from none.

@@ -21,7 +21,7 @@ from airloom.config import FORECAST_URL, OPEN_END, ROUTES, prepare_session
 from airloom.functions.json import json_int, json_text, json_timestamp, parse
 from airloom.functions.text import hours_between
 from airloom.operators.forecast import first_reading
-from airloom.operators.history import current_versions, new_versions, to_raw_rows
+from airloom.operators.history import current_versions, load_hour_bucket, new_versions, to_raw_rows
 from airloom.operators.keys import latest_per_key, sized_keys
 from airloom.operators.routing import route_label
 from airloom.sources.documents import read_history
@@ -127,7 +127,7 @@ def fold_history(base: DataFrame, delta: DataFrame) -> DataFrame:
     )
     live = stacked.where((F.col("valid_to_dttm") == F.lit(OPEN_END).cast("timestamp_ntz")) | F.col("_appended"))
     closed = stacked.where(~((F.col("valid_to_dttm") == F.lit(OPEN_END).cast("timestamp_ntz")) | F.col("_appended")))
-    nxt = neighbour_in_key(live.withColumn("_day", F.to_date("valid_from_dttm")), KEY, ["valid_from_dttm", "id"], ["valid_from_dttm", "_appended"], "_day", "next", "_n_")
+    nxt = neighbour_in_key(load_hour_bucket(live), KEY, ["valid_from_dttm", "id"], ["valid_from_dttm", "_appended"], "_bucket", "next", "_n_")
     closing = F.col("_n_present") & F.col("_n__appended")
     live = nxt.withColumn("valid_to_dttm", F.when(closing, F.col("_n_valid_from_dttm")).otherwise(F.col("valid_to_dttm")))
     return closed.select(*HISTORY_COLUMNS).unionByName(live.select(*HISTORY_COLUMNS))

@@ -179,3 +179,16 @@ def test_backfill_matches_sequential_daily_loads(spark):
         got[r["air_quality_id"]] = (n + 1, u, vf)
     days = [datetime(2026, 11, 1) + timedelta(days=i) for i in range(12)]
     assert got == _brute_backfill(docs, days, timedelta(days=1))
+
+
+def test_repair_and_dedupe_with_several_versions_per_hour(spark):
+    # Made-up reload storm: a version every 20 minutes for a day, content changing every 7th.
+    rows = [hist_row(i, "hot", T0 + timedelta(minutes=20 * i), T0 + timedelta(days=30), resp=str(i // 7)) for i in range(1, 73)]
+    rows += [hist_row(1000, "cold", T0)]
+    h = history(spark, rows)
+    got = {r["id"]: r["valid_to_dttm"] for r in repair_intervals(h).collect()}
+    assert got == _brute_repair(rows)
+    kept = sorted(r["id"] for r in dedupe_versions(h).collect())
+    hot = [r for r in rows if r[1] == "hot"]
+    starts = [r[0] for i, r in enumerate(hot) if i == 0 or r[4] != hot[i - 1][4]]
+    assert kept == sorted(starts + [1000])
