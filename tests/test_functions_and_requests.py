@@ -94,3 +94,24 @@ def test_request_body_and_horizons(spark):
     assert got[0] == '{"location":{"latitude":41.3896,"longitude":2.1591}}'
     assert got[2] == '{"location":{"latitude":41.3896,"longitude":2.1591},"dateTime":"2026-12-02T12:34:56Z"}'
     assert spark.range(1).select(iso_timestamp(F.lit(now).cast("timestamp_ntz"), micros=True)).first()[0] == "2026-11-30T12:34:56.789000Z"
+
+
+def test_route_splits_by_exact_url(spark):
+    from airloom.config import CURRENT_URL, FORECAST_URL
+    from airloom.operators.routing import route
+
+    urls = [FORECAST_URL, CURRENT_URL, FORECAST_URL + "/", FORECAST_URL.upper(), CURRENT_URL + " ", None, FORECAST_URL + "?key=x"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    parts = {k: sorted(str(r[0]) for r in v.collect()) for k, v in route(df).items()}
+    assert parts["forecast"] == [FORECAST_URL] and parts["current"] == [CURRENT_URL]
+    assert len(parts["unrouted"]) == 5
+
+
+def test_normalize_response_keeps_failed_bodies_as_strings(spark):
+    from airloom.operators.requests import normalize_response
+
+    # Made-up response bodies: JSON for a success, JSON-looking text for a failure, plain text.
+    rows = [(200, '{"a": 1}'), (500, '{"error": "x"}'), (None, "timed out"), (200, "[1, 2]")]
+    df = spark.createDataFrame(rows, "status int, body string")
+    out = df.select(json_kind(normalize_response(F.col("status"), F.col("body"))).alias("k")).collect()
+    assert [r["k"] for r in out] == ["object", "string", "string", "array"]
