@@ -50,10 +50,14 @@ def _by_day(df: DataFrame) -> DataFrame:
     """Lay rows out so each task writes few days: range-partition on (day, key).
 
     Ranges come from sampling, so a large day is split over several tasks
-    and small days share one.
+    and small days share one.  Inside each file rows are sorted by end time,
+    so open versions (the latest end time) sit together in the last row
+    groups: readers of open versions filter on the end time and Parquet
+    statistics let them skip the row groups of closed versions, payloads
+    included.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, DAY, KEY)
+    return df.repartitionByRange(n, DAY, KEY).sortWithinPartitions(DAY, "valid_to_dttm", KEY)
 
 
 def _day_stats(versions: DataFrame) -> DataFrame:
@@ -89,6 +93,12 @@ class PartitionedHistory:
         """The history with its fixed columns."""
         return self.versions().select(*HISTORY_COLUMNS)
 
+    def current(self) -> DataFrame:
+        """Open versions only; row groups holding only closed versions are skipped."""
+        from airloom.operators.history import current_versions
+
+        return current_versions(self.read())
+
     def stats(self) -> tuple[datetime | None, int]:
         """Newest update_at and largest id, from the per-partition stats (one row per day)."""
         row = self.spark.read.schema(STATS_SCHEMA).parquet(self._path("day_stats")).agg(

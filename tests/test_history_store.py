@@ -68,3 +68,33 @@ def test_backfill_resumes_from_completed_days(spark):
     fresh = rows_of(loading.history_backfill(spark, base))
     assert resumed == fresh
     assert written <= set(os.listdir(f"{root}/air_quality_history"))
+
+
+def test_open_versions_sit_in_their_own_row_groups(spark):
+    import pyarrow.parquet as pq
+
+    from airloom.config import OPEN_END
+
+    base = data_dir("sf0.01")
+    from airloom.sources.documents import read_history
+
+    root = tempfile.mkdtemp(prefix="store-")
+    spark.conf.set("parquet.block.size", str(32 * 1024))
+    try:
+        store = PartitionedHistory.create(spark, root, read_history(spark, base))
+    finally:
+        spark.conf.unset("parquet.block.size")
+    assert store.current().count() == read_history(spark, base).where("valid_to_dttm = TIMESTAMP'5999-01-01 00:00:00'").count()
+    mixed = groups = 0
+    for path in glob.glob(f"{root}/versions/created_date=*/*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        groups += meta.num_row_groups
+        col = [meta.schema.column(i).name for i in range(meta.num_columns)].index("valid_to_dttm")
+        for g in range(meta.num_row_groups):
+            stats = meta.row_group(g).column(col).statistics
+            if stats is not None and stats.has_min_max and stats.min < OPEN_END <= stats.max:
+                mixed += 1
+    files = len(glob.glob(f"{root}/versions/created_date=*/*.parquet"))
+    # Files hold several row groups, and at most one per file mixes closed and open versions.
+    assert groups > files
+    assert mixed <= files
