@@ -42,7 +42,10 @@ def run_extract_load(run: RunTables, history: DataFrame, docs: DataFrame, now: d
     """Load new documents into a new history table of the run and return it."""
     newest, top_id = history_stats(history)
     batch = load_batch(docs, newest)
-    return run.write(scd2_load(history, batch, now, close="all", start_id=top_id), "air_quality_history")
+    new_history = scd2_load(history, batch, now, close="all", start_id=top_id)
+    # Sorting each file by end time keeps open versions in their own row groups, which
+    # readers of open versions then skip to by Parquet statistics (a local sort, no shuffle).
+    return run.write(new_history.sortWithinPartitions("valid_to_dttm", KEY), "air_quality_history")
 
 
 def extract_load(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
