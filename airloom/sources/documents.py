@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airloom.sources.schemas import CALL_LOG_SCHEMA, RAW_HISTORY_SCHEMA
 
@@ -39,8 +40,6 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", **optio
     if fmt == "json":
         # Payloads are read as VARIANT and written back as JSON text, so a string
         # payload stays a JSON string and objects and arrays keep their shape.
-        from pyspark.sql import types as T
-
         fields = [
             T.StructField(f.name, T.VariantType()) if f.name in ("request", "response") else f for f in CALL_LOG_SCHEMA.fields
         ]
@@ -56,11 +55,11 @@ def read_call_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw history table with its fixed schema."""
-    return _conform(spark.read.schema(_nullable(RAW_HISTORY_SCHEMA)).parquet(table_path(base_dir, "air_quality_history")), RAW_HISTORY_SCHEMA)
-
+    """The raw history table with its fixed schema.
 
-def _nullable(schema):
-    from pyspark.sql import types as T
-
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+    Files are read with every column nullable (Parquet readers do not enforce
+    NOT NULL) and conformed to the declared column order and types.
+    """
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields])
+    stored = spark.read.schema(nullable).parquet(table_path(base_dir, "air_quality_history"))
+    return _conform(stored, RAW_HISTORY_SCHEMA)

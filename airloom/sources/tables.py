@@ -35,7 +35,10 @@ class RunTables:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)) if not partition_by else self.spark.read.parquet(self.path(name))
+        if partition_by:
+            # Partition columns come back from the folder names, after the data columns.
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_bucketed(self, df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
         """Write ``df`` hash-bucketed and sorted by ``key`` and return it as a bucketed table.
