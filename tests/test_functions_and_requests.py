@@ -115,3 +115,13 @@ def test_normalize_response_keeps_failed_bodies_as_strings(spark):
     df = spark.createDataFrame(rows, "status int, body string")
     out = df.select(json_kind(normalize_response(F.col("status"), F.col("body"))).alias("k")).collect()
     assert [r["k"] for r in out] == ["object", "string", "string", "array"]
+
+
+def test_horizons_and_trimming_edge_cases(spark):
+    sites = spark.createDataFrame([(1, 0), (2, None), (3, 2)], "site_id long, days int")
+    got = sorted((r["site_id"], r["horizon"]) for r in expand_horizons(sites, datetime(2026, 11, 30), F.coalesce(F.col("days"), F.lit(3))).collect())
+    assert got == [(1, 0), (2, 0), (2, 1), (2, 2), (2, 3), (3, 0), (3, 1), (3, 2)]
+    # Made-up submitted values with tabs and line breaks around them.
+    df = spark.createDataFrame([(1, "\t41.5\n", " 2.5\r\n", "\t2026-11-30T10:00:00Z ")], "request_id long, lat string, long string, date_time string")
+    r = validate(df).first()
+    assert (r["lat"], r["long"], r["date_time"], r["valid"]) == (41.5, 2.5, datetime(2026, 11, 30, 10), True)
