@@ -125,3 +125,16 @@ def mask_url_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.groupBy("url").agg(F.count(F.lit(1)).alias("rows")).select(
         "url", mask_url("url").alias("masked_url"), F.col("url").contains("?").alias("had_query"), "rows"
     )
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "json_path_extract": "json_path_extract",
+    "json_typed_columns": "json_typed_columns",
+    "json_subdocument": "json_subdocument",
+    "hourly_unnest": "hourly_unnest",
+    "forecast_readings": "forecast_readings",
+    "route_by_endpoint": "route_by_endpoint",
+    "normalize_response": "normalize_response",
+    "mask_url": "mask_url_job",
+}

@@ -238,3 +238,23 @@ def partitioned_extract_load(spark: SparkSession, base_dir: str, now: datetime =
     store = PartitionedHistory.create(spark, run.path("air_quality_history"), _history_or_empty(spark, base_dir))
     store.load(src.call_log, now)
     return store.read()
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "extract_load": "extract_load",
+    "partitioned_extract_load": "partitioned_extract_load",
+    "end_to_end_refresh": "end_to_end_refresh",
+    "history_backfill": "history_backfill",
+    "raw_table_bootstrap": "raw_table_bootstrap",
+    "document_scan": "document_scan",
+    "incremental_extract": "incremental_extract",
+    "high_watermark": "high_watermark_job",
+    "late_data_split": "late_data_split",
+    "envelope_projection": "envelope_projection",
+    "assign_version_ids": "assign_version_ids",
+    "scd2_load": "scd2_load_job",
+    "scd2_load_changes_only": "scd2_load_changes_only",
+    "dedupe_latest_document": "dedupe_latest_document",
+    "raw_freshness_check": "raw_freshness_check",
+}

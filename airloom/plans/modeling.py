@@ -232,3 +232,19 @@ def site_forecast_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "last_request",
     )
     return run.write(out, "site_forecast_coverage")
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "air_quality_mart": "air_quality_mart",
+    "mart_full_refresh": "mart_full_refresh",
+    "mart_quality_report": "mart_quality_report",
+    "mart_reconciliation": "mart_reconciliation",
+    "stg_all": "stg_all",
+    "stg_forecast": "stg_forecast",
+    "stg_current": "stg_current",
+    "ods_forecast": "ods_forecast",
+    "ods_hourly": "ods_hourly",
+    "region_aqi_daily": "region_aqi_daily",
+    "site_forecast_coverage": "site_forecast_coverage",
+}

@@ -140,3 +140,21 @@ def all_columns_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     req = inputs(spark, base_dir).requests
     out = A.columns_profile(req, "received_at", A.column_kinds(req, exclude=["received_at"]))
     return out.select("column_name", "metric", *OUT)
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "check_unique": "check_unique",
+    "check_not_null": "check_not_null",
+    "check_accepted_values": "check_accepted_values",
+    "check_relationships": "check_relationships",
+    "check_custom": "check_custom",
+    "check_report": "check_report",
+    "failed_calls_view": "failed_calls_view",
+    "volume_anomalies": "volume_anomalies",
+    "freshness_anomalies": "freshness_anomalies",
+    "event_freshness_anomalies": "event_freshness_anomalies",
+    "dimension_anomalies": "dimension_anomalies",
+    "column_anomalies": "column_anomalies",
+    "all_columns_anomalies": "all_columns_anomalies",
+}

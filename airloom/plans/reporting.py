@@ -78,3 +78,12 @@ def distinct_locations_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return log.groupBy(F.to_date("created_at").alias("call_date"), "url").agg(
         F.count(F.lit(1)).alias("calls"), F.approx_count_distinct(loc, DISTINCT_RSD).alias("locations")
     )
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "oldest_successful_calls": "oldest_successful_calls",
+    "failed_calls_daily": "failed_calls_daily",
+    "endpoint_latency_percentiles": "endpoint_latency_percentiles",
+    "distinct_locations_approx": "distinct_locations_approx",
+}

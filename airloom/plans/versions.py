@@ -102,3 +102,18 @@ def incremental_filter_default(spark: SparkSession, base_dir: str, cutoff: datet
     opened = current_versions(inputs(spark, base_dir).history)
     own = opened.where(F.col("valid_from_dttm") < F.lit(cutoff).cast("timestamp_ntz")).select(F.col("valid_from_dttm").alias("processed_src_dttm"))
     return since_max(opened, "valid_from_dttm", own, "processed_src_dttm", default=FAR_PAST).select("id", KEY, "valid_from_dttm")
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "merge_upsert": "merge_upsert_job",
+    "delete_insert": "delete_insert_job",
+    "current_versions": "current_versions_job",
+    "history_as_of": "history_as_of",
+    "history_interval_repair": "history_interval_repair",
+    "history_dedupe_versions": "history_dedupe_versions",
+    "version_churn_report": "version_churn_report",
+    "unrouted_documents": "unrouted_documents",
+    "incremental_filter": "incremental_filter",
+    "incremental_filter_default": "incremental_filter_default",
+}

@@ -345,3 +345,13 @@ def stream_late_data_monitor(spark: SparkSession, base_dir: str, root: str | Non
         T.StructField("newest_seen", T.TimestampNTZType()), T.StructField("behind_hours", T.DoubleType()),
     ])
     return read_epochs(spark, late_path, schema).drop("epoch")
+
+
+# Jobs of this module by name, for the command line.
+JOB_NAMES = {
+    "stream_call_log_ingest": "stream_call_log_ingest",
+    "stream_extract_load": "stream_extract_load",
+    "stream_forecast_readings": "stream_forecast_readings",
+    "stream_volume_monitor": "stream_volume_monitor",
+    "stream_late_data_monitor": "stream_late_data_monitor",
+}
