@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.json import json_double, parse
+from airloom.functions.json import json_text, parse
 from airloom.operators.routing import route_label
 from airloom.plans.common import inputs, start
 
@@ -73,7 +73,9 @@ def distinct_locations_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     start(spark, "distinct_locations_approx")
     log = inputs(spark, base_dir).call_log
     req = parse("request")
-    lat, lon = json_double(req, "location.latitude"), json_double(req, "location.longitude")
+    # A report should not stop on one odd request: coordinates that do not read as numbers count as missing.
+    lat = json_text(req, "location.latitude").try_cast("double")
+    lon = json_text(req, "location.longitude").try_cast("double")
     loc = F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon")))
     return log.groupBy(F.to_date("created_at").alias("call_date"), "url").agg(
         F.count(F.lit(1)).alias("calls"), F.approx_count_distinct(loc, DISTINCT_RSD).alias("locations")
