@@ -7,9 +7,9 @@ partition overwrite; the rest of the table is neither read nor written.
 
 Layout under the store's root folder:
 
-* ``versions/created_date=<day>/`` - the history rows;
-* ``key_days/`` - each key with every creation day holding its versions, so
-  a key whose versions span days has all of them closed;
+* ``versions/`` - a ``DayPartitionedTable``: the rows by creation day and
+  the key-to-day index, so a key whose versions span days has all of them
+  closed;
 * ``day_stats/`` - per partition the newest update_at and the largest id, so
   the watermark and the next id come without scanning the history.
 
@@ -19,7 +19,6 @@ the same load again only after restoring the affected partitions.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,49 +26,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airloom.operators.extract import load_batch
-from airloom.operators.history import scd2_load
-from airloom.operators.keys import sized_keys
+from airloom.operators.history import current_versions, scd2_load
+from airloom.sources.partitioned import DAY, DayPartitionedTable
 from airloom.sources.schemas import HISTORY_COLUMNS, RAW_HISTORY_SCHEMA
 
 KEY = "air_quality_id"
-DAY = "created_date"
-VERSIONS_SCHEMA = T.StructType(
-    [T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields] + [T.StructField(DAY, T.DateType())]
-)
-KEY_DAYS_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField(DAY, T.DateType())])
 STATS_SCHEMA = T.StructType(
     [T.StructField(DAY, T.DateType()), T.StructField("max_update_at", T.TimestampNTZType()), T.StructField("max_id", T.LongType())]
 )
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, F.to_date("created_at"))
+def _day_stats(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(DAY).agg(F.max("update_at").alias("max_update_at"), F.max("id").alias("max_id"))
 
 
-def _by_day(df: DataFrame) -> DataFrame:
-    """Lay rows out so each task writes few days: range-partition on (day, key).
+class PartitionedHistory:
+    """Raw history table partitioned by document creation day, loaded incrementally.
 
-    Ranges come from sampling, so a large day is split over several tasks
-    and small days share one.  Inside each file rows are sorted by end time,
-    so open versions (the latest end time) sit together in the last row
-    groups: readers of open versions filter on the end time and Parquet
-    statistics let them skip the row groups of closed versions, payloads
-    included.
+    Inside each file rows are sorted by end time, so open versions (the latest
+    end time) sit together in the last row groups: readers of open versions
+    filter on the end time and Parquet statistics let them skip the row groups
+    of closed versions, payloads included.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, DAY, KEY).sortWithinPartitions(DAY, "valid_to_dttm", KEY)
-
-
-def _day_stats(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(DAY).agg(F.max("update_at").alias("max_update_at"), F.max("id").alias("max_id"))
-
-
-class PartitionedHistory:
-    """Raw history table partitioned by document creation day, loaded incrementally."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = DayPartitionedTable(spark, f"{self.root}/versions", RAW_HISTORY_SCHEMA, KEY, sort_by=("valid_to_dttm",))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -78,25 +61,20 @@ class PartitionedHistory:
     def create(cls, spark: SparkSession, root: str, history: DataFrame) -> "PartitionedHistory":
         """Write ``history`` as a new store at ``root``."""
         store = cls(spark, root)
-        versions = _with_day(history.select(*HISTORY_COLUMNS))
-        _by_day(versions).write.mode("overwrite").partitionBy(DAY).parquet(store._path("versions"))
-        stored = store.versions()
-        stored.select(KEY, DAY).distinct().write.mode("overwrite").parquet(store._path("key_days"))
-        _day_stats(stored).write.mode("overwrite").parquet(store._path("day_stats"))
+        store.table.write_all(history)
+        _day_stats(store.versions()).write.mode("overwrite").parquet(store._path("day_stats"))
         return store
 
     def versions(self) -> DataFrame:
         """All rows, with the ``created_date`` partition column."""
-        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self._path("versions"))
+        return self.table.rows()
 
     def read(self) -> DataFrame:
         """The history with its fixed columns."""
-        return self.versions().select(*HISTORY_COLUMNS)
+        return self.table.read().select(*HISTORY_COLUMNS)
 
     def current(self) -> DataFrame:
         """Open versions only; row groups holding only closed versions are skipped."""
-        from airloom.operators.history import current_versions
-
         return current_versions(self.read())
 
     def stats(self) -> tuple[datetime | None, int]:
@@ -108,34 +86,15 @@ class PartitionedHistory:
 
     def load(self, docs: DataFrame, now: datetime, lookback: timedelta = timedelta(days=1), close: str = "all", skip_unchanged: bool = False) -> list:
         """Load new documents as versions at ``now``; returns the creation days rewritten."""
-        spark = self.spark
         newest, top_id = self.stats()
-        stage = self._path(f"_staging/{uuid.uuid4().hex[:12]}")
         batch = load_batch(docs, newest, lookback)
-        batch.write.mode("overwrite").parquet(f"{stage}/batch")
-        batch = spark.read.schema(batch.schema).parquet(f"{stage}/batch")
-        keys = sized_keys(batch.select(KEY).distinct())
-        key_days = spark.read.schema(KEY_DAYS_SCHEMA).parquet(self._path("key_days"))
-        old_days = key_days.join(keys, KEY, "left_semi").select(DAY)
-        new_days = batch.select(F.to_date("created_at").alias(DAY))
-        # One value per creation day the load touches: bounded by the calendar, not by rows.
-        found = {r[DAY] for r in old_days.union(new_days).distinct().collect()}
-        if not found:
+        days, staged = self.table.rewrite(
+            batch, lambda rows, b: scd2_load(rows, b, now, close=close, skip_unchanged=skip_unchanged, start_id=top_id)
+        )
+        if not days:
             return []
-        # Rows without a creation time sit in the NULL-day partition.
-        days = sorted(d for d in found if d is not None) + ([None] if None in found else [])
-        in_days = F.col(DAY).isin([d for d in days if d is not None])
-        if None in found:
-            in_days = in_days | F.col(DAY).isNull()
-        touched = self.versions().where(in_days).select(*HISTORY_COLUMNS)
-        rebuilt = _with_day(scd2_load(touched, batch, now, close=close, skip_unchanged=skip_unchanged, start_id=top_id))
-        _by_day(rebuilt).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/versions")
-        staged = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{stage}/versions")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self._path("versions"))
-        pairs = _with_day(batch).select(KEY, DAY).distinct().join(key_days, [KEY, DAY], "left_anti")
-        pairs.write.mode("append").parquet(self._path("key_days"))
-        kept = [r for r in spark.read.schema(STATS_SCHEMA).parquet(self._path("day_stats")).collect() if r[DAY] not in found]
+        kept = [r for r in self.spark.read.schema(STATS_SCHEMA).parquet(self._path("day_stats")).collect() if r[DAY] not in set(days)]
         fresh = _day_stats(staged).collect()
         # The stats table has one row per creation day; it is small enough to rewrite whole.
-        spark.createDataFrame(kept + fresh, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("day_stats"))
+        self.spark.createDataFrame(kept + fresh, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("day_stats"))
         return days

@@ -37,13 +37,13 @@ def test_second_load_rewrites_only_touched_days(spark):
     store = PartitionedHistory.create(spark, root, empty)
     docs1 = spark.createDataFrame(first, CALL_LOG_SCHEMA)
     store.load(docs1, T0 + timedelta(days=3))
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/versions/created_date=*/*.parquet")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/versions/rows/created_date=*/*.parquet")}
     second = first + [doc("b", T0 + timedelta(days=1), T0 + timedelta(days=3, hours=1), '{"rev": 2}')]
     docs2 = spark.createDataFrame(second, CALL_LOG_SCHEMA)
     days = store.load(docs2, T0 + timedelta(days=4))
     # The lookback of one day also reloads c; a's day is left alone.
     assert days == [(T0 + timedelta(days=1)).date(), (T0 + timedelta(days=2)).date()]
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/versions/created_date=*/*.parquet")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/versions/rows/created_date=*/*.parquet")}
     untouched = [p for p in before if "2026-11-01" in p]
     assert untouched and all(after.get(p) == before[p] for p in untouched)
     # Same result as loading both batches into an unpartitioned history.
@@ -86,7 +86,7 @@ def test_open_versions_sit_in_their_own_row_groups(spark):
         spark.conf.unset("parquet.block.size")
     assert store.current().count() == read_history(spark, base).where("valid_to_dttm = TIMESTAMP'5999-01-01 00:00:00'").count()
     mixed = groups = 0
-    for path in glob.glob(f"{root}/versions/created_date=*/*.parquet"):
+    for path in glob.glob(f"{root}/versions/rows/created_date=*/*.parquet"):
         meta = pq.ParquetFile(path).metadata
         groups += meta.num_row_groups
         col = [meta.schema.column(i).name for i in range(meta.num_columns)].index("valid_to_dttm")
@@ -94,7 +94,29 @@ def test_open_versions_sit_in_their_own_row_groups(spark):
             stats = meta.row_group(g).column(col).statistics
             if stats is not None and stats.has_min_max and stats.min < OPEN_END <= stats.max:
                 mixed += 1
-    files = len(glob.glob(f"{root}/versions/created_date=*/*.parquet"))
+    files = len(glob.glob(f"{root}/versions/rows/created_date=*/*.parquet"))
     # Files hold several row groups, and at most one per file mixes closed and open versions.
     assert groups > files
     assert mixed <= files
+
+
+def test_partitioned_merge_and_delete_insert_equal_full_rewrites(spark):
+    from airloom.operators.history import current_versions, state_as_of
+    from airloom.operators.upsert import delete_insert, merge_upsert
+    from airloom.sources.documents import read_history
+    from airloom.sources.partitioned import DayPartitionedTable
+
+    cutoff = datetime(2026, 11, 15)
+    h = read_history(spark, data_dir("sf0.01"))
+    target = state_as_of(h, cutoff)
+    batch = current_versions(h).where(f"valid_from_dttm >= TIMESTAMP'{cutoff}'")
+    merged = DayPartitionedTable(spark, tempfile.mkdtemp(prefix="part-"), RAW_HISTORY_SCHEMA, "air_quality_id")
+    merged.write_all(target)
+    days = merged.merge(batch)
+    assert days and rows_of(merged.read()) == rows_of(merge_upsert(target, batch, "air_quality_id"))
+    older = h.where(f"valid_from_dttm < TIMESTAMP'{cutoff}'")
+    newer = h.where(f"valid_from_dttm >= TIMESTAMP'{cutoff}'")
+    replaced = DayPartitionedTable(spark, tempfile.mkdtemp(prefix="part-"), RAW_HISTORY_SCHEMA, "air_quality_id")
+    replaced.write_all(older)
+    replaced.delete_insert(newer)
+    assert rows_of(replaced.read()) == rows_of(delete_insert(older, newer, "air_quality_id"))
