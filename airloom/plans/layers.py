@@ -40,13 +40,18 @@ def stg_all(raw: DataFrame, previous: DataFrame | None, now: datetime) -> DataFr
     return delete_insert(previous, stamp(batch, now), [KEY])
 
 
-def _stg_route(raw: DataFrame, previous: DataFrame | None, now: datetime, url: str, stamped: bool = True) -> DataFrame:
+def stg_route_batch(raw: DataFrame, previous: DataFrame | None, now: datetime, url: str, stamped: bool = True) -> DataFrame:
+    """Open versions of one route loaded at or after the staging table's newest load time."""
     batch = current_versions(raw).where(F.col("url") == F.lit(url))
     if previous is not None:
         batch = since_max(batch, "valid_from_dttm", previous, "valid_from_dttm", default=FAR_PAST)
     if stamped:
         batch = stamp(batch, now)
-    return merge_upsert(previous, batch, [KEY])
+    return batch
+
+
+def _stg_route(raw: DataFrame, previous: DataFrame | None, now: datetime, url: str, stamped: bool = True) -> DataFrame:
+    return merge_upsert(previous, stg_route_batch(raw, previous, now, url, stamped), [KEY])
 
 
 def stg_forecast(raw: DataFrame, previous: DataFrame | None, now: datetime, stamped: bool = True) -> DataFrame:

@@ -156,6 +156,27 @@ def ods_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
 
 
+def partitioned_stg_forecast(spark: SparkSession, base_dir: str, now1: datetime = DEFAULT_FIRST_RUN_TIME, now2: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Forecast staging kept in a table partitioned by creation day, over the same two runs.
+
+    The second run merges its batch by rewriting only the creation days that
+    hold the batch's documents; the result equals ``stg_forecast``.
+    """
+    from pyspark.sql import types as T
+
+    from airloom.config import FORECAST_URL
+    from airloom.sources.partitioned import DayPartitionedTable
+    from airloom.sources.schemas import RAW_HISTORY_SCHEMA
+
+    run = start(spark, "partitioned_stg_forecast")
+    raw = inputs(spark, base_dir).history
+    schema = T.StructType(list(RAW_HISTORY_SCHEMA.fields) + [T.StructField("processed_dttm", T.TimestampNTZType())])
+    table = DayPartitionedTable(spark, run.path("stg_air_quality_forecast"), schema, KEY)
+    table.write_all(L.stg_forecast(state_as_of(raw, now1), None, now1))
+    table.merge(L.stg_route_batch(raw, table.read(), now2, FORECAST_URL))
+    return table.read()
+
+
 def _incremental_mart(run: RunTables, raw: DataFrame, now1: datetime, now2: datetime) -> DataFrame:
     before = state_as_of(raw, now1)
     stg1 = run.write(L.stg_forecast(before, None, now1), "inc/stg1")
@@ -245,6 +266,7 @@ JOB_NAMES = {
     "stg_current": "stg_current",
     "ods_forecast": "ods_forecast",
     "ods_hourly": "ods_hourly",
+    "partitioned_stg_forecast": "partitioned_stg_forecast",
     "region_aqi_daily": "region_aqi_daily",
     "site_forecast_coverage": "site_forecast_coverage",
 }

@@ -14,6 +14,7 @@ QUERIES = {
     "mart_reconciliation": modeling.mart_reconciliation,
     "stg_all": modeling.stg_all,
     "stg_forecast": modeling.stg_forecast,
+    "partitioned_stg_forecast": modeling.partitioned_stg_forecast,
     "stg_current": modeling.stg_current,
     "region_aqi_daily": modeling.region_aqi_daily,
     "extract_load": loading.extract_load,
