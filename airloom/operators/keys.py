@@ -27,9 +27,9 @@ BROADCAST_KEY_LIMIT = 2_000_000
 
 
 def sized_keys(keys_df: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Mark a key set for broadcast when counting shows at most ``limit`` rows.
+    """Mark a small side of a join (a key set, a dimension) for broadcast when counting shows at most ``limit`` rows.
 
-    The large table (the history or a target) then streams past the keys
+    The large table (the history, a target, the calls) then streams past it
     without being shuffled; above the limit the join stays a shuffle join,
     where adaptive execution splits skewed partitions.
     """

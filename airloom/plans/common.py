@@ -1,4 +1,4 @@
-"""Shared pieces of the named jobs: default run times, inputs and size-checked broadcast."""
+"""Shared pieces of the named jobs: default run times, inputs and the spreading of small inputs."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from airloom.sources.tables import RunTables
 DEFAULT_RUN_TIME = datetime(2026, 11, 30)
 # Time of the earlier run used by the two-run incremental jobs.
 DEFAULT_FIRST_RUN_TIME = datetime(2026, 11, 15)
-# Rows up to which a side whose size is not known in advance may be broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def start(spark: SparkSession, job: str, root: str | None = None) -> RunTables:
@@ -48,16 +46,6 @@ def inputs(spark: SparkSession, base_dir: str):
     return _Inputs()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when counting shows it within ``max_rows``.
-
-    Beyond the limit the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan yields fewer splits.
 

@@ -13,7 +13,8 @@ from airloom.operators import checks as C
 from airloom.operators.forecast import first_reading, forecast_header, reading_columns
 from airloom.operators.history import current_versions, state_as_of
 from airloom.plans import layers as L
-from airloom.plans.common import DEFAULT_FIRST_RUN_TIME, DEFAULT_RUN_TIME, broadcast_if_small, inputs, spread, start
+from airloom.operators.keys import sized_keys
+from airloom.plans.common import DEFAULT_FIRST_RUN_TIME, DEFAULT_RUN_TIME, inputs, spread, start
 from airloom.sources.tables import RunTables
 
 KEY = "air_quality_id"
@@ -177,6 +178,29 @@ def partitioned_stg_forecast(spark: SparkSession, base_dir: str, now1: datetime
     return table.read()
 
 
+def partitioned_stg_all(spark: SparkSession, base_dir: str, now1: datetime = DEFAULT_FIRST_RUN_TIME, now2: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Staging of every open version kept in a table partitioned by creation day, over the same two runs.
+
+    The second run deletes and inserts by rewriting only the creation days
+    that hold the batch's documents; the result equals ``stg_all``.
+    """
+    from pyspark.sql import types as T
+
+    from airloom.operators.history import current_versions
+    from airloom.operators.upsert import since_max, stamp
+    from airloom.sources.partitioned import DayPartitionedTable
+    from airloom.sources.schemas import RAW_HISTORY_SCHEMA
+
+    run = start(spark, "partitioned_stg_all")
+    raw = inputs(spark, base_dir).history
+    schema = T.StructType(list(RAW_HISTORY_SCHEMA.fields) + [T.StructField("processed_dttm", T.TimestampNTZType())])
+    table = DayPartitionedTable(spark, run.path("stg_airquality"), schema, KEY)
+    table.write_all(L.stg_all(state_as_of(raw, now1), None, now1))
+    batch = since_max(current_versions(raw), "valid_from_dttm", table.read(), "valid_from_dttm")
+    table.delete_insert(stamp(batch, now2))
+    return table.read()
+
+
 def _incremental_mart(run: RunTables, raw: DataFrame, now1: datetime, now2: datetime) -> DataFrame:
     before = state_as_of(raw, now1)
     stg1 = run.write(L.stg_forecast(before, None, now1), "inc/stg1")
@@ -237,7 +261,7 @@ def site_forecast_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     calls = run.write(forecast_calls(src.history), "forecast_calls")
     sites = src.sites.select("site_id", "active", "latitude", "longitude")
     matched = calls.where(F.col("location_latitude").isNotNull() & F.col("location_longitude").isNotNull()).join(
-        broadcast_if_small(sites),
+        sized_keys(sites),
         (F.col("location_latitude") == F.col("latitude")) & (F.col("location_longitude") == F.col("longitude")),
     )
     per_site = matched.groupBy("site_id").agg(
@@ -267,6 +291,7 @@ JOB_NAMES = {
     "ods_forecast": "ods_forecast",
     "ods_hourly": "ods_hourly",
     "partitioned_stg_forecast": "partitioned_stg_forecast",
+    "partitioned_stg_all": "partitioned_stg_all",
     "region_aqi_daily": "region_aqi_daily",
     "site_forecast_coverage": "site_forecast_coverage",
 }

@@ -15,6 +15,7 @@ QUERIES = {
     "stg_all": modeling.stg_all,
     "stg_forecast": modeling.stg_forecast,
     "partitioned_stg_forecast": modeling.partitioned_stg_forecast,
+    "partitioned_stg_all": modeling.partitioned_stg_all,
     "stg_current": modeling.stg_current,
     "region_aqi_daily": modeling.region_aqi_daily,
     "extract_load": loading.extract_load,
