@@ -133,7 +133,8 @@ def fold_history(base: DataFrame, delta: DataFrame) -> DataFrame:
     return closed.select(*HISTORY_COLUMNS).unionByName(live.select(*HISTORY_COLUMNS))
 
 
-# Hash buckets of the open-version index and of appended versions; a batch reads only its keys' buckets.
+# Default hash buckets of the open-version index and of appended versions; a batch reads only
+# its keys' buckets, so more keys call for more buckets.
 KEY_BUCKETS = 64
 BUCKET = T.StructField("_bucket", T.IntegerType())
 INDEX_COLUMNS = [KEY, "valid_from_dttm", "id", "update_at"]
@@ -153,27 +154,37 @@ def _history_schema() -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_HISTORY_SCHEMA.fields])
 
 
-def build_open_index(base: DataFrame, tables: RunTables) -> int:
-    """Write the narrow index of the base's open versions, bucketed by key; return the base's largest id.
+def build_open_index(base: DataFrame, tables: RunTables, buckets: int = KEY_BUCKETS) -> tuple[int, int]:
+    """Write the narrow index of the base's open versions, bucketed by key.
 
-    Built once when a stream starts without one, so micro-batches never scan
-    the base history.
+    Returns the base's largest id and the bucket count.  Built once when a
+    stream starts without one, so micro-batches never scan the base history;
+    a restarted stream keeps the bucket count the index was built with.
     """
     spark = base.sparkSession
     try:
-        return int(spark.read.parquet(tables.path("base_stats")).first()["max_id"])
+        row = spark.read.parquet(tables.path("base_stats")).first()
+        return int(row["max_id"]), int(row["buckets"])
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    index = current_versions(base).select(*INDEX_COLUMNS).withColumn("_bucket", key_bucket())
+    index = current_versions(base).select(*INDEX_COLUMNS).withColumn("_bucket", key_bucket(buckets=buckets))
     _by_bucket(index).write.mode("overwrite").partitionBy("_bucket").parquet(tables.path("open_index"))
-    top = base.agg(F.max("id")).first()[0] or 0
+    top = int(base.agg(F.max("id")).first()[0] or 0)
     # Written last: its presence marks a complete index.
-    spark.createDataFrame([(int(top),)], "max_id long").write.mode("overwrite").parquet(tables.path("base_stats"))
-    return int(top)
-
-
-def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoint: str, clock: Callable[[], datetime] = datetime.now, drain: bool = True):
+    spark.createDataFrame([(top, buckets)], "max_id long, buckets int").write.mode("overwrite").parquet(tables.path("base_stats"))
+    return top, buckets
+
+
+def load_stream(
+    stream: DataFrame,
+    base: DataFrame,
+    tables: RunTables,
+    checkpoint: str,
+    clock: Callable[[], datetime] = datetime.now,
+    drain: bool = True,
+    buckets: int = KEY_BUCKETS,
+):
     """Fold streamed documents into the history as new versions, replay-safe.
 
     A document adds a version only when its key has no open version or it is
@@ -184,13 +195,13 @@ def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoin
     """
     spark = base.sparkSession
     delta_path, stats_path = tables.path("history_versions"), tables.path("version_stats")
-    base_top = build_open_index(base, tables)
+    base_top, buckets = build_open_index(base, tables, buckets)
     index_schema = T.StructType([f for f in _history_schema().fields if f.name in INDEX_COLUMNS])
     stats_schema = T.StructType([T.StructField("max_id", T.LongType())])
 
     def batch(df: DataFrame, epoch: int) -> None:
         now = clock().replace(microsecond=0)
-        rows = latest_per_key(to_raw_rows(df), [KEY], ["update_at", "response"]).withColumn("_bucket", key_bucket())
+        rows = latest_per_key(to_raw_rows(df), [KEY], ["update_at", "response"]).withColumn("_bucket", key_bucket(buckets=buckets))
         # Used three times below; a lost cached block is recomputed from the batch's files.
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -199,16 +210,16 @@ def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoin
             rows.unpersist()
 
     def fold_batch(rows: DataFrame, epoch: int, now: datetime) -> None:
-        # At most KEY_BUCKETS values reach the driver.
-        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if not buckets:
+        # At most ``buckets`` values reach the driver.
+        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if not touched:
             return
         keys = rows.select(KEY).distinct()
         index = spark.read.schema(T.StructType(list(index_schema.fields) + [BUCKET])).parquet(tables.path("open_index"))
         appended = read_epochs(spark, delta_path, _history_schema(), before=epoch, partitions=[BUCKET])
         state = (
-            index.where(F.col("_bucket").isin(buckets)).select(*INDEX_COLUMNS)
-            .unionByName(appended.where(F.col("_bucket").isin(buckets)).select(*INDEX_COLUMNS))
+            index.where(F.col("_bucket").isin(touched)).select(*INDEX_COLUMNS)
+            .unionByName(appended.where(F.col("_bucket").isin(touched)).select(*INDEX_COLUMNS))
             .join(sized_keys(keys), KEY, "left_semi")
         )
         newest = latest_per_key(state, [KEY], ["valid_from_dttm", "id"]).select(
@@ -219,7 +230,7 @@ def load_stream(stream: DataFrame, base: DataFrame, tables: RunTables, checkpoin
         ).drop("_open_update_at", "_has_open")
         done = read_epochs(spark, stats_path, stats_schema, before=epoch).agg(F.max("max_id")).first()[0]
         start_id = max(base_top, done or 0)
-        added = new_versions(changes, now, start_id).withColumn("_bucket", key_bucket())
+        added = new_versions(changes, now, start_id).withColumn("_bucket", key_bucket(buckets=buckets))
         write_epoch(_by_bucket(added), delta_path, epoch, ["_bucket"])
         written = spark.read.parquet(f"{delta_path}/epoch={int(epoch)}").agg(F.max("id")).first()[0]
         write_epoch(spark.createDataFrame([(int(written or start_id),)], stats_schema), stats_path, epoch)
