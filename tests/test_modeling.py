@@ -75,3 +75,13 @@ def test_compare_tables_compares_rows_as_multisets(spark):
     right = spark.createDataFrame([("A", 1), ("B", None), ("D", 4)], "k string, v int")
     got = sorted(tuple(r) for r in M.compare_tables(left, right, "k", ["v"]).collect())
     assert got == [("A", "different"), ("C", "incremental_only"), ("D", "full_only")]
+
+
+def test_failed_calls_reach_the_mart_without_region_or_reading(spark):
+    run = RunTables(spark, "failed", tempfile.mkdtemp(prefix="failed-"))
+    # Made-up failed call: the response is the body text as a JSON string.
+    failed = (9, "X", datetime(2026, 11, 1), REQ, '"<html>Bad Gateway</html>"', 502, datetime(2026, 11, 1), FORECAST_URL, datetime(2026, 11, 1), OPEN_END)
+    raw = spark.createDataFrame([v(1, "A", datetime(2026, 11, 1)), failed], RAW_HISTORY_SCHEMA)
+    rows = {r["air_quality_id"]: r for r in M.build_mart(run, raw).collect()}
+    assert rows["X"]["region_code"] is None and rows["X"]["aqi"] is None and rows["X"]["hourly_forecasts_row_number"] is None
+    assert rows["X"]["location_latitude"] == 1.0 and rows["A"]["aqi"] == 10
