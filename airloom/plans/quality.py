@@ -127,6 +127,19 @@ def dimension_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.dimension(inputs(spark, base_dir).call_log, "created_at", ["url"]).select("url", *OUT)
 
 
+def route_volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which the call count of a route (forecast, current or other) is unusual.
+
+    Unlike the per-URL job, the grid has three series whatever the URLs look
+    like, so it stays bounded as the log grows.
+    """
+    from airloom.operators.routing import route_label
+
+    start(spark, "route_volume_anomalies")
+    log = inputs(spark, base_dir).call_log.withColumn("route", route_label("url", other="other"))
+    return A.dimension(log, "created_at", ["route"]).select("route", *OUT)
+
+
 def column_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days with an unusual null rate, minimum, maximum or mean status code."""
     start(spark, "column_anomalies")
@@ -155,6 +168,7 @@ JOB_NAMES = {
     "freshness_anomalies": "freshness_anomalies",
     "event_freshness_anomalies": "event_freshness_anomalies",
     "dimension_anomalies": "dimension_anomalies",
+    "route_volume_anomalies": "route_volume_anomalies",
     "column_anomalies": "column_anomalies",
     "all_columns_anomalies": "all_columns_anomalies",
 }

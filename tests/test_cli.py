@@ -7,7 +7,7 @@ from tests.conftest import data_dir
 
 
 def test_every_job_is_runnable_by_name():
-    assert len(cli.jobs()) == 74 and "air_quality_mart" in cli.jobs()
+    assert len(cli.jobs()) == 75 and "air_quality_mart" in cli.jobs()
 
 
 def test_main_runs_a_job(spark, capsys):

@@ -53,6 +53,7 @@ QUERIES = {
     "freshness_anomalies": quality.freshness_anomalies,
     "event_freshness_anomalies": quality.event_freshness_anomalies,
     "dimension_anomalies": quality.dimension_anomalies,
+    "route_volume_anomalies": quality.route_volume_anomalies,
     "column_anomalies": quality.column_anomalies,
     "all_columns_anomalies": quality.all_columns_anomalies,
     "check_report": quality.check_report,
