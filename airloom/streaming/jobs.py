@@ -109,7 +109,7 @@ def open_versions_now(base: DataFrame, delta: DataFrame) -> DataFrame:
     with appended versions is open at its newest one; other keys keep the
     base's open versions.
     """
-    base_open = current_versions(base).join(delta.select(KEY).distinct(), KEY, "left_anti")
+    base_open = current_versions(base).join(sized_keys(delta.select(KEY).distinct()), KEY, "left_anti")
     newest = latest_per_key(delta.select(*HISTORY_COLUMNS), [KEY], ["valid_from_dttm", "id"])
     return base_open.select(*HISTORY_COLUMNS).unionByName(newest)
 
