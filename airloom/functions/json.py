@@ -90,29 +90,6 @@ def _steps(path: str) -> list:
     return out
 
 
-def _compact_texts(texts, steps, keep_null=False):
-    import json
-
-    import pandas as pd
-
-    def one(text):
-        if text is None:
-            return None
-        value = json.loads(text)
-        for step in steps:
-            if isinstance(step, int):
-                if not isinstance(value, list) or step >= len(value):
-                    return None
-            elif not isinstance(value, dict) or step not in value:
-                return None
-            value = value[step]
-        if value is None and not keep_null:
-            return None
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-
-    return pd.Series([one(t) for t in texts], dtype=object)
-
-
 def json_subdocument_text(text: Column | str, path: str = "$", keep_null: bool = False) -> Column:
     """Compact JSON text of the value at ``path`` of a JSON text column.
 
@@ -125,8 +102,30 @@ def json_subdocument_text(text: Column | str, path: str = "$", keep_null: bool =
     """
     steps = _steps(path)
 
+    # The function body refers only to its arguments, the standard library and
+    # pandas, so it is shipped to executors by value: they need no copy of
+    # this package.
     @F.pandas_udf("string")
     def compact(texts):
-        return _compact_texts(texts, steps, keep_null)
+        import json
+
+        import pandas as pd
+
+        def one(text):
+            if text is None:
+                return None
+            value = json.loads(text)
+            for step in steps:
+                if isinstance(step, int):
+                    if not isinstance(value, list) or step >= len(value):
+                        return None
+                elif not isinstance(value, dict) or step not in value:
+                    return None
+                value = value[step]
+            if value is None and not keep_null:
+                return None
+            return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+        return pd.Series([one(t) for t in texts], dtype=object)
 
     return compact(_c(text))
