@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.config import new_run_dir, prepare_session
@@ -59,3 +63,23 @@ def own_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def by_size(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``column`` (string or binary) holds about ``limit`` bytes; a longer row runs alone."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    row = 0
+    while row < batch.num_rows:
+        done = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a vocabulary file in ``folder`` (default: the folder TOKENIZER_DIR names), read where the job starts.
+
+    A few MB at most; it travels to the executors with the functions that use it.
+    """
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
