@@ -19,11 +19,12 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import by_size, start, tokenizer_file
+from airloom.llm.common import by_length, by_size, start, tokenizer_file
 from airloom.sources.documents import read_table
 
 # Between texts that are scanned together; Spark strings can't hold a surrogate.
@@ -35,7 +36,10 @@ LETTER, NUMBER, OTHER, SPACING, BREAK, LEAD, LAST_SPACE, SHORT, LONG = range(9)
 DONE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_LEAD, IN_SPACING, ONE_MORE, TWO_MORE = range(8)
 
 # Distinct slices remembered per worker.
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+# Text that is scanned at once, and ids that are decoded at once; one document may hold more.
+_TEXT_BYTES = 2 << 20
+_IDS = 1 << 19
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -203,7 +207,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
-        for batch in (part for whole in batches for part in by_size(whole, text)):
+        for batch in (part for whole in batches for part in by_size(whole, text, _TEXT_BYTES)):
             ids, cuts = vocabulary.encode([t or "" for t in batch.column(text).to_pylist()])
             ends = np.cumsum(vocabulary.lengths[ids])
             begins = ends - vocabulary.lengths[ids]
@@ -223,11 +227,9 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
-        for batch in batches:
-            ids, starts = batch.column("ids"), batch.column("starts").flatten().to_numpy()
-            cuts = ids.offsets.to_numpy().astype(np.int64)
-            cuts -= cuts[0]
-            ids = ids.flatten().to_numpy()
+        for batch in (part for whole in batches for part in by_length(whole, "ids", _IDS)):
+            cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy())])
+            ids, starts = (batch.column(c).flatten().to_numpy() for c in ("ids", "starts"))
             ends = np.concatenate([[0], np.cumsum(vocabulary.lengths[ids])])
             text = np.repeat(ends[cuts[:-1]], np.diff(cuts))
             joined = vocabulary.decode(ids, text + starts, int(ends[-1]))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airloom.config import new_run_dir, prepare_session
 
@@ -45,6 +46,8 @@ class Scratch:
 def start(spark: SparkSession) -> SparkSession:
     """Set the session options the operators rely on and make this package importable on executors."""
     prepare_session(spark)
+    # Rows of any length reach Python in batches of bounded size.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     sc = spark.sparkContext
     if not any(f.startswith("airloom-code-") for f in map(os.path.basename, sc._python_includes)):
         package = Path(__file__).resolve().parents[1]
@@ -65,10 +68,8 @@ def own_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def by_size(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose ``column`` (string or binary) holds about ``limit`` bytes; a longer row runs alone."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(lengths, dtype=np.int64)
+def _runs(batch: pa.RecordBatch, lengths: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     row = 0
     while row < batch.num_rows:
         done = ends[row - 1] if row else 0
@@ -77,9 +78,34 @@ def by_size(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterato
         row = stop
 
 
+def by_size(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``column`` (string or binary) holds at most ``limit`` bytes; a longer row runs alone."""
+    return _runs(batch, pc.binary_length(batch.column(column)), limit)
+
+
+def by_length(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``column`` (lists) holds at most ``limit`` elements; a longer row runs alone."""
+    return _runs(batch, pc.list_value_length(batch.column(column)), limit)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file in ``folder`` (default: the folder TOKENIZER_DIR names), read where the job starts.
 
     A few MB at most; it travels to the executors with the functions that use it.
     """
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def add_columns(df: DataFrame, text: str, columns: str, values: Callable[[list[str | None]], list[pa.Array]]) -> DataFrame:
+    """``df`` with more ``columns`` (DDL), which ``values`` computes from runs of ``text`` values.
+
+    Columns of ``df`` with the same names are replaced.
+    """
+    new = StructType.fromDDL(columns)
+    df = df.drop(*new.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in by_size(whole, text, 4 << 20)):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *values(batch.column(text).to_pylist())], [*batch.schema.names, *new.names])
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, *new.fields]))
