@@ -175,14 +175,20 @@ class Join:
 
     def _cells(self, members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         """Links of large regions to their pivots, and the smaller regions that the differences from pivots span."""
-        pivots = members.groupBy("region", "family").agg(F.min_by("id", F.struct("off_centre", "id")).alias("pivot"))
-        visits = members.join(pivots.select("region", "pivot"), "region").where("id <> pivot").select("region", "id", "family", "pivot")
+        place = F.struct("off_centre", "id")
+        pivots = members.groupBy("region", "family").agg(F.min(place).alias("centre")).select("region", "centre")
+        visits = members.withColumn("place", place).join(pivots, "region").where("id <> centre.id")
+        visits = visits.select("region", "id", "family", "place", "centre", F.col("centre.id").alias("pivot"))
         visits = self.scratch.write(visits, f"visits-{level}")
         compared = self._compared(visits.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), differences=True)
         compared = self.scratch.write(compared.withColumn("near", self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))), f"distances-{level}")
         distance = 1 - F.col("both") / (F.col("a_size") + F.col("b_size") - F.col("both"))
         far = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), distance.alias("distance"))
-        placed = visits.join(far, ["id", "pivot"])
+        # A pivot near a more central one of its region adds nothing to it.
+        near = compared.where("near").select(F.col("a").alias("id"), F.col("b").alias("pivot"))
+        spare = visits.where("place > centre").join(pivots.select("region", F.col("centre").alias("place")), ["region", "place"])
+        spare = spare.join(near, ["id", "pivot"]).select("region", F.col("id").alias("pivot")).distinct()
+        placed = visits.join(spare, ["region", "pivot"], "left_anti").join(far, ["id", "pivot"])
         nearest = placed.groupBy("region", "id").agg(F.min("distance").alias("nearest"))
         window = 2 * (1 - self.percent / 100) + 1e-9
         placed = placed.join(nearest, ["region", "id"]).where(F.col("distance") <= F.col("nearest") + window)
