@@ -43,7 +43,9 @@ def current_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_as_of(spark: SparkSession, base_dir: str, at: datetime = datetime(2026, 10, 15, 12)) -> DataFrame:
     """The version of each document that was open at ``at``."""
     start(spark, "history_as_of")
-    return open_as_of(inputs(spark, base_dir).history, at).select(KEY, "id", "update_at", "status_code", "valid_from_dttm")
+    out = [KEY, "id", "update_at", "status_code", "valid_from_dttm"]
+    # Payloads are left out before versions are sorted and shuffled.
+    return open_as_of(inputs(spark, base_dir).history.select(*out, "valid_to_dttm"), at).select(*out)
 
 
 def history_interval_repair(spark: SparkSession, base_dir: str) -> DataFrame:

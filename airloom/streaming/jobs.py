@@ -10,21 +10,21 @@ or, for the counts, by Spark's stateful aggregation.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airloom.config import FORECAST_URL, OPEN_END, ROUTES, prepare_session
+from airloom.config import EPOCH, FORECAST_URL, OPEN_END, ROUTES, prepare_session
 from airloom.functions.json import json_int, json_text, json_timestamp, parse
 from airloom.functions.text import hours_between
 from airloom.operators.forecast import first_reading
 from airloom.operators.history import current_versions, load_hour_bucket, new_versions, to_raw_rows
 from airloom.operators.keys import latest_per_key, sized_keys
 from airloom.operators.routing import route_label
-from airloom.sources.documents import read_history
+from airloom.sources.documents import read_history, table_path
 from airloom.sources.schemas import CALL_LOG_SCHEMA, HISTORY_COLUMNS, RAW_HISTORY_SCHEMA, REQUIRED_DOCUMENT_FIELDS
 from airloom.sources.tables import RunTables
 from airloom.streaming.sinks import append_new, read_epochs, write_epoch
@@ -47,7 +47,16 @@ def read_call_log_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def _call_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_call_log_stream(spark, base_dir, 1, "call_log.parquet")
+    """The call log of ``base_dir`` as a stream, whether the table is a folder of files or a single file."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, "call_log"))
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return read_call_log_stream(spark, table.toString())
+    # A stream reads folders only, so a single file is picked by its name.
+    return read_call_log_stream(spark, base_dir, file_glob=table.getName())
+
+
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def run_stream(writer, drain: bool = True, interval: str = FIVE_MINUTES, timeout: float | None = None):
@@ -155,7 +164,7 @@ def _history_schema() -> T.StructType:
 
 
 def build_open_index(base: DataFrame, tables: RunTables, buckets: int = KEY_BUCKETS) -> tuple[int, int]:
-    """Write the narrow index of the base's open versions, bucketed by key.
+    """Write the narrow index of the base's open versions, bucketed by key, with a mark for keys that have none.
 
     Returns the base's largest id and the bucket count.  Built once when a
     stream starts without one, so micro-batches never scan the base history;
@@ -168,7 +177,13 @@ def build_open_index(base: DataFrame, tables: RunTables, buckets: int = KEY_BUCK
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    index = current_versions(base).select(*INDEX_COLUMNS).withColumn("_bucket", key_bucket(buckets=buckets))
+    opened = current_versions(base).select(*INDEX_COLUMNS)
+    # A key with closed versions only takes no new one: no document is newer than the end of time.
+    closed = base.select(KEY).distinct().join(opened.select(KEY), KEY, "left_anti").select(
+        KEY, F.lit(EPOCH).cast("timestamp_ntz").alias("valid_from_dttm"), F.lit(0).cast("bigint").alias("id"),
+        F.lit(OPEN_END).cast("timestamp_ntz").alias("update_at"),
+    )
+    index = opened.unionByName(closed).withColumn("_bucket", key_bucket(buckets=buckets))
     _by_bucket(index).write.mode("overwrite").partitionBy("_bucket").parquet(tables.path("open_index"))
     top = int(base.agg(F.max("id")).first()[0] or 0)
     # Written last: its presence marks a complete index.
@@ -181,13 +196,13 @@ def load_stream(
     base: DataFrame,
     tables: RunTables,
     checkpoint: str,
-    clock: Callable[[], datetime] = datetime.now,
+    clock: Callable[[], datetime] = utc_now,
     drain: bool = True,
     buckets: int = KEY_BUCKETS,
 ):
     """Fold streamed documents into the history as new versions, replay-safe.
 
-    A document adds a version only when its key has no open version or it is
+    A document adds a version only when its key has no version yet or it is
     newer than the key's open version, so replays and repeats add nothing.
     New versions are appended per micro-batch, bucketed by key; the base table
     is never rewritten.  A micro-batch reads the open-version index and the
