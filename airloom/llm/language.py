@@ -28,7 +28,7 @@ _LONGEST_PIECE = 8
 # Longer runs of letters count as several words.
 _LONGEST_WORD = 40
 # Distinct words remembered per worker.
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 
 def letter_pieces(model: bytes) -> list[str]:
