@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import by_length, by_size, start, tokenizer_file
+from airloom.llm.common import by_length, by_size, kept, start, tokenizer_file
 from airloom.sources.documents import read_table
 
 # Between texts that are scanned together; Spark strings can't hold a surrogate.
@@ -193,11 +193,6 @@ class Vocabulary(dict):
         return out
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(file: bytes) -> Vocabulary:
-    return Vocabulary(file)
-
-
 def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` with ``ids`` and ``starts`` (array<int>) of every text; other columns are left out.
 
@@ -206,7 +201,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = kept((Vocabulary, ranks), lambda: Vocabulary(ranks))
         for batch in (part for whole in batches for part in by_size(whole, text, _TEXT_BYTES)):
             ids, cuts = vocabulary.encode([t or "" for t in batch.column(text).to_pylist()])
             ends = np.cumsum(vocabulary.lengths[ids])
@@ -226,7 +221,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     keep = [c for c in encoded.columns if c not in ("ids", "starts", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = kept((Vocabulary, ranks), lambda: Vocabulary(ranks))
         for batch in (part for whole in batches for part in by_length(whole, "ids", _IDS)):
             cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy())])
             ids, starts = (batch.column(c).flatten().to_numpy() for c in ("ids", "starts"))

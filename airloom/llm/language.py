@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import add_columns, start, tokenizer_file
+from airloom.llm.common import add_columns, kept, start, tokenizer_file
 from airloom.sources.documents import read_table
 
 UNDETERMINED = "und"
@@ -155,9 +155,6 @@ def train(labelled: DataFrame, pieces: list[str], sample: int = 4000, words: int
     return model
 
 
-_models: dict[bytes, PieceModel] = {}
-
-
 def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1).
 
@@ -169,10 +166,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
     def values(texts: list[str | None]) -> list[pa.Array]:
         if not model.languages:
             return [pa.array([UNDETERMINED] * len(texts)), pa.array([0.0] * len(texts))]
-        if key not in _models:  # keeps remembered words between tasks
-            _models.clear()
-            _models[key] = model
-        languages, scores = _models[key].predict(texts)
+        languages, scores = kept(key, lambda: model).predict(texts)
         return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
 
     return add_columns(docs, text, "lang_pred string, score double", values)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import by_size, start, tokenizer_file
+from airloom.llm.common import by_size, kept, start, tokenizer_file
 from airloom.sources.documents import read_table
 
 # Length classes in a full sequence.
@@ -143,11 +143,6 @@ class Words(dict):
         return out
 
 
-@lru_cache(maxsize=2)
-def _words(file: bytes) -> Words:
-    return Words(file)
-
-
 def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int, size: int = 4096, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents, each with its tokens and its place in a sequence.
 
@@ -183,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int, size: int = 4
     key_type: list[pa.DataType] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, keys, held, tokens = _words(tokenizer), [], [], 0
+        words, keys, held, tokens = kept((Words, tokenizer), lambda: Words(tokenizer)), [], [], 0
         sequence = TaskContext.get().partitionId() << 32
         for batch in (part for whole in batches for part in by_size(whole, text)):
             key_type[:] = [batch.column(key).type]
