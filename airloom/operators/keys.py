@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airloom.config import checkpoint_root
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (then in the other columns).
@@ -68,6 +70,7 @@ def assign_sequence(df: DataFrame, order: Sequence[str], start: int, id_col: str
     which bounds what is broadcast.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(max(1, n), *[F.col(c).asc_nulls_first() for c in order])
@@ -154,6 +157,7 @@ def previous_in_order(df: DataFrame, col: str, out: str = "_prev", partitions: i
     partition.  The partitioned rows are checkpointed so both passes agree.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), col).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn(out, F.lag(col).over(Window.partitionBy("_part").orderBy(col)))

@@ -75,12 +75,14 @@ def ods_columns(request: str = "request", response: str = "response") -> list:
     ]
 
 
-def ods_forecast(stg: DataFrame, previous: DataFrame | None, now: datetime | None, stamped: bool = True) -> DataFrame:
+def ods_forecast(stg: DataFrame, previous: DataFrame | None, now: datetime | None, stamped: bool = True, several: bool = False) -> DataFrame:
     """Typed headers of staged forecast calls, merged by ``air_quality_id``.
 
     ``processed_src_dttm`` keeps the staging stamp; later runs read staged
     rows stamped at or after the table's newest source stamp (1900-01-01 when
     empty).  Without stamps (``stamped=False``) it is a plain full rebuild.
+    A rebuild takes every staged row; a merge fails on a key with several rows
+    unless ``several`` allows them.
     """
     batch = stg
     if previous is not None:
@@ -88,7 +90,7 @@ def ods_forecast(stg: DataFrame, previous: DataFrame | None, now: datetime | Non
     cols = ["id", KEY, *ods_columns()]
     if stamped:
         cols += [F.lit(now).cast("timestamp_ntz").alias("processed_dttm"), F.col("processed_dttm").alias("processed_src_dttm")]
-    return merge_upsert(previous, batch.select(*cols), [KEY])
+    return merge_upsert(previous, batch.select(*cols), [KEY], check=previous is not None and not several)
 
 
 def ods_hourly(ods: DataFrame) -> DataFrame:

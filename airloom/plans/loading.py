@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.config import FORECAST_URL
 from airloom.functions.json import json_kind, parse
 from airloom.operators import checks as C
 from airloom.operators.extract import extract_since, high_watermark, high_watermark_frame, load_batch, split_late
 from airloom.operators.history import scd2_load, to_raw_rows
 from airloom.operators.keys import assign_sequence, latest_per_key
+from airloom.operators.upsert import merge_upsert
 from airloom.plans.common import DEFAULT_RUN_TIME, inputs, start
 from airloom.plans.modeling import check_mart
 from airloom.sources.documents import read_documents, read_history, table_path
@@ -66,15 +69,63 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, now: datetime = DEFAU
     run = start(spark, "end_to_end_refresh")
     src = inputs(spark, base_dir)
     history = run_extract_load(run, _history_or_empty(spark, base_dir), src.call_log, now)
-    stg = run.write(L.stg_forecast(history, None, now), "stg_air_quality_forecast")
+    stg = run.write(L.stg_route_batch(history, None, now, FORECAST_URL), "stg_air_quality_forecast")
     ods = run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
     hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
-    mart = run.write(L.mart(ods, hourly), "dm_air_quality")
+    mart = run.write(L.mart(ods, hourly, key="id"), "dm_air_quality")
     check_mart(run, mart, fail=False, keep_failures=False)
     run.write(C.freshness(history, "valid_from_dttm", now), "source_freshness")
     return mart.select(KEY, "request_datetime", "location_latitude", "location_longitude", "region_code", "aqi", "category")
 
 
+def scheduled_refresh(spark: SparkSession, base_dir: str, now: datetime, root: str) -> DataFrame:
+    """One scheduled run on the tables that the last one left under ``root``.
+
+    New call-log documents join the raw history, newly opened forecast
+    versions replace those of their keys in staging and ODS, and the hourly
+    and mart tables are rebuilt.  The first run starts from the raw history
+    under ``base_dir``.  Each run writes a folder of its own and is marked
+    complete at the end: a run that was stopped starts again from the same
+    tables, and repeating a complete one returns its mart.
+    """
+    from airloom.plans import layers as L
+
+    folder = lambda time: f"{root}/{time:%Y%m%dT%H%M%S}"
+    run = start(spark, "scheduled_refresh", folder(now))
+    done = _completed_loads(spark, f"{root}/_completed")
+    if now in done:
+        return run.read("dm_air_quality")
+    earlier = [time for time in done if time < now]
+    last = start(spark, "scheduled_refresh", folder(max(earlier))) if earlier else None
+    stored = lambda name: last.read(name) if last else None
+
+    docs = inputs(spark, base_dir).call_log.where(F.col("update_at") < F.lit(now).cast("timestamp_ntz"))
+    history = run_extract_load(run, stored("air_quality_history") or _history_or_empty(spark, base_dir), docs, now)
+    staged = stored("stg_air_quality_forecast")
+    batch = L.stg_route_batch(history, staged, now, FORECAST_URL)
+    stg = run.write(merge_upsert(staged, batch, [KEY], check=False), "stg_air_quality_forecast")
+    ods = run.write(L.ods_forecast(stg, stored("ods_air_quality_forecast"), now, several=True), "ods_air_quality_forecast")
+    hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
+    times = stg.select("id", F.col("valid_from_dttm").alias("loaded_at"), F.col("processed_dttm").alias("staged_at"))
+    mart = run.write(L.mart(ods, hourly, key="id").join(times, "id"), "dm_air_quality")
+    check_mart(run, mart, fail=False, keep_failures=False)
+    spark.createDataFrame([(now,)], "load_time timestamp_ntz").write.mode("append").parquet(f"{root}/_completed")
+    return mart
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    base_dir: str,
+    times: tuple[datetime, ...] = (DEFAULT_RUN_TIME, DEFAULT_RUN_TIME + timedelta(days=1)),
+    root: str | None = None,
+) -> DataFrame:
+    """Scheduled runs at ``times``, each on the tables of the one before; returns the last mart."""
+    root = start(spark, "incremental_refresh", root).root
+    for now in times:
+        mart = scheduled_refresh(spark, base_dir, now, root)
+    return mart.select(KEY, "request_datetime", "region_code", "aqi", "category", "loaded_at", "staged_at")
+
+
 def history_backfill(
     spark: SparkSession,
     base_dir: str,
@@ -123,8 +174,12 @@ def _completed_loads(spark: SparkSession, path: str) -> set:
         raise
 
 
-def raw_table_bootstrap(spark: SparkSession, base_dir: str, table: str = "air_quality_history", database: str = "raw") -> DataFrame:
-    """Create the raw-history table if absent (here it exists) and describe its columns."""
+def raw_table_bootstrap(spark: SparkSession, base_dir: str, table: str = "air_quality_history", database: str | None = None) -> DataFrame:
+    """Create the raw-history table if absent (here it exists) and describe its columns.
+
+    Without a ``database``, tables of different folders get databases of their own.
+    """
+    database = database or f"raw_{zlib.crc32(base_dir.encode()):08x}"
     run = start(spark, "raw_table_bootstrap")
     t = ensure_table(spark, table, RAW_HISTORY_SCHEMA, table_path(base_dir, table), database, run.path(f"{database}.db"))
     declared = {f.name: f for f in RAW_HISTORY_SCHEMA.fields}
@@ -245,6 +300,7 @@ JOB_NAMES = {
     "extract_load": "extract_load",
     "partitioned_extract_load": "partitioned_extract_load",
     "end_to_end_refresh": "end_to_end_refresh",
+    "incremental_refresh": "incremental_refresh",
     "history_backfill": "history_backfill",
     "raw_table_bootstrap": "raw_table_bootstrap",
     "document_scan": "document_scan",

@@ -110,7 +110,7 @@ def mart_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = start(spark, "mart_full_refresh")
     raw = inputs(spark, base_dir).history
-    stg = run.write(L.stg_forecast(raw, None, None, stamped=False), "stg_air_quality_forecast")
+    stg = run.write(L.stg_route_batch(raw, None, None, FORECAST_URL, stamped=False), "stg_air_quality_forecast")
     ods = run.write(L.ods_forecast(stg, None, None, stamped=False), "ods_air_quality_forecast")
     hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
     mart = run.write(L.mart(ods, hourly, key="id"), "dm_air_quality")
@@ -144,7 +144,7 @@ def stg_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def ods_forecast(spark: SparkSession, base_dir: str, staged_at: datetime = DEFAULT_RUN_TIME, now: datetime = datetime(2026, 11, 30, 1)) -> DataFrame:
     """Typed forecast headers from staged open forecast calls, on an empty ODS table."""
     run = start(spark, "ods_forecast")
-    stg = run.write(L.stg_forecast(inputs(spark, base_dir).history, None, staged_at), "stg_air_quality_forecast")
+    stg = run.write(L.stg_route_batch(inputs(spark, base_dir).history, None, staged_at, FORECAST_URL), "stg_air_quality_forecast")
     return run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
 
 
@@ -152,7 +152,7 @@ def ods_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """First reading of every open forecast call, rebuilt in full."""
     run = start(spark, "ods_hourly")
     raw = inputs(spark, base_dir).history
-    stg = L.stg_forecast(raw, None, None, stamped=False)
+    stg = L.stg_route_batch(raw, None, None, FORECAST_URL, stamped=False)
     ods = run.write(L.ods_forecast(stg, None, None, stamped=False), "ods_air_quality_forecast")
     return run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
 

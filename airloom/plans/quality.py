@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.json import json_kind, parse
-from airloom.functions.text import mask_url, seconds_between
+from airloom.functions.text import seconds_between
 from airloom.operators import anomalies as A
 from airloom.operators import checks as C
 from airloom.plans.common import inputs, start
+from airloom.sources.documents import table_path
 
 # Region codes the monitored sites may carry.
 ACCEPTED_REGIONS = ["es", "fr", "pt", "it", "de", "nl", "pl", "gr", "se", "ie"]
@@ -87,16 +87,16 @@ def failed_calls_view(spark: SparkSession, base_dir: str, name: str = "failed_ca
     appended to it show up without a rebuild.
     """
     start(spark, "failed_calls_view")
-    log = inputs(spark, base_dir).call_log
-    v = parse("response")
-    failed = log.where(F.col("status_code").isNull() | (F.col("status_code") != 200)).select(
-        "_id",
-        mask_url("url").alias("url"),
-        "status_code",
-        "created_at",
-        F.when(json_kind(v) == F.lit("string"), F.variant_get(v, "$", "string")).alias("error_text"),
-    )
-    failed.createOrReplaceTempView(name)
+    # The view keeps the folder's name, not the list of its files.
+    folder = table_path(base_dir, "call_log").replace("`", "``")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW `{name}` AS
+        SELECT _id, substring_index(url, '?', 1) AS url, status_code, created_at,
+               CASE WHEN schema_of_variant(parse_json(response)) = 'STRING'
+                    THEN variant_get(parse_json(response), '$', 'string') END AS error_text
+        FROM parquet.`{folder}`
+        WHERE status_code IS NULL OR status_code <> 200
+    """)
     return spark.table(name)
 
 

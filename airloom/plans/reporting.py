@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.json import json_text, parse
+from airloom.config import CURRENT_URL, FORECAST_URL
+from airloom.functions.json import json_array, json_double, json_text, json_timestamp, parse
+from airloom.operators.history import current_versions
 from airloom.operators.routing import route_label
 from airloom.plans.common import inputs, start
 
@@ -82,10 +84,37 @@ def distinct_locations_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast index against the index later observed at the same place and hour, by days ahead."""
+    start(spark, "forecast_accuracy")
+    calls = current_versions(inputs(spark, base_dir).history).select("url", "created_at", parse("request").alias("asked"), parse("response").alias("got"))
+    place = [json_double(F.col("asked"), f"location.{c}").alias(c) for c in ("latitude", "longitude")]
+    first_aqi = lambda value: json_double(F.get(json_array(value, "indexes"), 0), "aqi").alias("aqi")
+    complete = ["latitude", "longitude", "time", "aqi"]
+
+    observed = calls.where(F.col("url") == CURRENT_URL).select(*place, json_timestamp(F.col("got"), "dateTime").alias("time"), first_aqi(F.col("got")))
+    same = ["latitude", "longitude", "hour"]
+    hour = F.date_trunc("hour", "time").cast("timestamp_ntz")
+    actual = observed.dropna(subset=complete).withColumn("hour", hour).groupBy(*same).agg(F.avg("aqi").alias("actual"))
+
+    hours = calls.where(F.col("url") == FORECAST_URL).select("created_at", *place, F.explode(json_array(F.col("got"), "hourlyForecasts")).alias("ahead"))
+    forecasts = hours.select("created_at", "latitude", "longitude", json_timestamp(F.col("ahead"), "dateTime").alias("time"), first_aqi(F.col("ahead")))
+    forecasts = forecasts.dropna(subset=[*complete, "created_at"]).withColumn("hour", hour)
+    compared = F.col("actual").isNotNull()
+    return forecasts.join(actual, same, "left").groupBy(F.date_diff("time", "created_at").alias("lead_days")).agg(
+        F.count("*").alias("forecasts"),
+        F.count("actual").alias("compared"),
+        F.avg(F.when(compared, F.col("aqi"))).alias("mean_forecast"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg(F.abs(F.col("aqi") - F.col("actual"))).alias("mean_abs_error"),
+    )
+
+
 # Jobs of this module by name, for the command line.
 JOB_NAMES = {
     "oldest_successful_calls": "oldest_successful_calls",
     "failed_calls_daily": "failed_calls_daily",
     "endpoint_latency_percentiles": "endpoint_latency_percentiles",
     "distinct_locations_approx": "distinct_locations_approx",
+    "forecast_accuracy": "forecast_accuracy",
 }

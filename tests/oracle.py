@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("monitored_sites", "lookup_requests", "call_log", "air_quality_history")
+TABLES = ("monitored_sites", "lookup_requests", "recorded_responses", "call_log", "air_quality_history")
 SQL_DIRS = [Path(__file__).resolve().parents[1] / "airloom" / "plans" / "sql", Path(__file__).resolve().parents[1] / "airloom" / "streaming" / "sql"]
 
 

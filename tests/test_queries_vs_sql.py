@@ -21,6 +21,9 @@ QUERIES = {
     "extract_load": loading.extract_load,
     "partitioned_extract_load": loading.partitioned_extract_load,
     "end_to_end_refresh": loading.end_to_end_refresh,
+    "incremental_refresh": loading.incremental_refresh,
+    "lookup_enrich": collection.lookup_enrich,
+    "forecast_accuracy": reporting.forecast_accuracy,
     "assign_version_ids": loading.assign_version_ids,
     "scd2_load_changes_only": loading.scd2_load_changes_only,
     "late_data_split": loading.late_data_split,
