@@ -129,3 +129,36 @@ def json_subdocument_text(text: Column | str, path: str = "$", keep_null: bool =
         return pd.Series([one(t) for t in texts], dtype=object)
 
     return compact(_c(text))
+
+
+def json_source_text(text: Column | str, path: str) -> Column:
+    """Text at ``path`` of a JSON text column, numbers as the source writes them (41.0, 1.50, 1e3).
+
+    Strings lose their quotes; JSON null and a missing path give NULL.  Only
+    for single values: an object or array fails.  Parsed values no longer know
+    how their number was written, so this is an Arrow-batched pandas function.
+    """
+    steps = _steps(path)
+
+    @F.pandas_udf("string")
+    def source(texts):
+        import json
+
+        import pandas as pd
+
+        def one(text):
+            value = None if text is None else json.loads(text, parse_float=str, parse_int=str)
+            for step in steps:
+                if isinstance(step, int):
+                    value = value[step] if isinstance(value, list) and step < len(value) else None
+                else:
+                    value = value.get(step) if isinstance(value, dict) else None
+            if isinstance(value, bool):
+                return str(value).lower()
+            if isinstance(value, (dict, list)):
+                raise ValueError("the path leads to an object or array")
+            return value
+
+        return pd.Series([one(t) for t in texts], dtype=object)
+
+    return source(_c(text))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.config import FORECAST_URL
-from airloom.functions.json import json_double, json_int, json_kind, json_subdocument_text, json_text, json_timestamp, parse
+from airloom.functions.json import json_double, json_int, json_kind, json_source_text, json_subdocument_text, json_text, json_timestamp, parse
 from airloom.functions.text import mask_url
 from airloom.operators.forecast import hourly_elements, index_readings
 from airloom.operators.history import current_versions
@@ -24,7 +24,7 @@ def json_path_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select(
         "_id", "update_at",
         json_text(resp, "regionCode").alias("region_code"),
-        json_text(req, "location.latitude").alias("latitude_text"),
+        json_source_text("request", "location.latitude").alias("latitude_text"),
         json_text(req, "dateTime").alias("date_time_text"),
         json_text(resp, "$.hourlyForecasts[0].dateTime").alias("first_hour_text"),
     )

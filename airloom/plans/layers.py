@@ -64,30 +64,32 @@ def stg_current(raw: DataFrame, previous: DataFrame | None, now: datetime, stamp
     return _stg_route(raw, previous, now, CURRENT_URL, stamped)
 
 
-def ods_columns(request: str = "request", response: str = "response") -> list:
+def ods_columns(request: str = "request", response: str = "response", source_numbers: bool = False) -> list:
     req, resp = parse(request), parse(response)
+    hours = F.from_json(response, "hourlyForecasts string")["hourlyForecasts"]
     return [
         json_timestamp(req, "dateTime").alias("request__forecast_datetime"),
         json_double(req, "location.latitude").alias("request__location_latitude"),
         json_double(req, "location.longitude").alias("request__location_longitude"),
         json_text(resp, "regionCode").alias("response__region_code"),
-        json_subdocument_text(response, "hourlyForecasts").alias("response__hourly_forecasts"),
+        (json_subdocument_text(response, "hourlyForecasts") if source_numbers else hours).alias("response__hourly_forecasts"),
     ]
 
 
-def ods_forecast(stg: DataFrame, previous: DataFrame | None, now: datetime | None, stamped: bool = True, several: bool = False) -> DataFrame:
+def ods_forecast(stg: DataFrame, previous: DataFrame | None, now: datetime | None, stamped: bool = True, several: bool = False, source_numbers: bool = False) -> DataFrame:
     """Typed headers of staged forecast calls, merged by ``air_quality_id``.
 
     ``processed_src_dttm`` keeps the staging stamp; later runs read staged
     rows stamped at or after the table's newest source stamp (1900-01-01 when
     empty).  Without stamps (``stamped=False``) it is a plain full rebuild.
     A rebuild takes every staged row; a merge fails on a key with several rows
-    unless ``several`` allows them.
+    unless ``several`` allows them.  The JSON text of the hours may print small
+    numbers with an exponent; ``source_numbers`` avoids that by a slower way.
     """
     batch = stg
     if previous is not None:
         batch = since_max(batch, "processed_dttm", previous, "processed_src_dttm", default=FAR_PAST)
-    cols = ["id", KEY, *ods_columns()]
+    cols = ["id", KEY, *ods_columns(source_numbers=source_numbers)]
     if stamped:
         cols += [F.lit(now).cast("timestamp_ntz").alias("processed_dttm"), F.col("processed_dttm").alias("processed_src_dttm")]
     return merge_upsert(previous, batch.select(*cols), [KEY], check=previous is not None and not several)

@@ -145,7 +145,7 @@ def ods_forecast(spark: SparkSession, base_dir: str, staged_at: datetime = DEFAU
     """Typed forecast headers from staged open forecast calls, on an empty ODS table."""
     run = start(spark, "ods_forecast")
     stg = run.write(L.stg_route_batch(inputs(spark, base_dir).history, None, staged_at, FORECAST_URL), "stg_air_quality_forecast")
-    return run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
+    return run.write(L.ods_forecast(stg, None, now, source_numbers=True), "ods_air_quality_forecast")
 
 
 def ods_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,9 +90,9 @@ class DayPartitionedTable:
         """Rebuild the touched days as ``rebuild(rows_of_those_days, batch)`` and swap them in.
 
         Returns the days rewritten and the staged rows written for them.  A
-        rewrite that stops before the swap leaves the table as it was; one
-        that stops after it may leave the index without the batch's new
-        key-day pairs, which only makes later rewrites read more days.
+        rewrite that stops before the swap leaves the rows as they were.  The
+        index is extended first: pairs too many only make later rewrites read
+        more days, while a missing one would hide rows from them.
         """
         stage = self.path(f"_staging/{uuid.uuid4().hex[:12]}")
         batch.write.mode("overwrite").parquet(f"{stage}/batch")
@@ -104,9 +104,14 @@ class DayPartitionedTable:
         rebuilt = self._with_day(rebuild(touched, batch))
         self._laid_out(rebuilt).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/rows")
         staged = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/rows")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path("rows"))
         pairs = batch.select(self.key, F.to_date("created_at").alias(DAY)).distinct()
         pairs.join(self._key_days(), [self.key, DAY], "left_anti").write.mode("append").parquet(self.path("key_days"))
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path("rows"))
+        # The swap replaces only days that still have rows.
+        filled = {r[DAY] for r in staged.select(DAY).distinct().collect()}
+        for day in set(days) - filled:
+            folder = f"{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path(f"rows/{folder}"))
         return days, staged
 
     def merge(self, batch: DataFrame) -> list:

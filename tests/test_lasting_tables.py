@@ -4,12 +4,14 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airloom.functions.json import parse
+from airloom.functions.json import json_source_text, parse
 from airloom.operators.forecast import first_reading
 from airloom.operators.requests import request_body
 from airloom.plans import collection, loading, modeling, quality
 from airloom.sources.documents import read_call_log, read_history
+from airloom.sources.partitioned import DayPartitionedTable
 from tests.conftest import data_dir
 
 
@@ -77,3 +79,18 @@ def test_tables_of_different_folders_are_described_apart(spark, tables):
     databases = {d.name for d in spark.catalog.listDatabases()}
     loading.raw_table_bootstrap(spark, tables)
     assert {d.name for d in spark.catalog.listDatabases()} - databases
+
+
+def test_number_text_is_that_of_the_source(spark):
+    texts = ['{"a": {"b": 41.0}}', '{"a": {"b": 1.50}}', '{"a": {"b": 1e3}}', '{"a": {"b": "x"}}', '{"a": {"b": null}}', '{"a": 1}', '"text"', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "doc string").coalesce(1).select(json_source_text("doc", "a.b")).collect()
+    assert [r[0] for r in rows] == ["41.0", "1.50", "1e3", "x", None, None, None, None]
+
+
+def test_merge_leaves_no_row_on_a_day_that_it_empties(spark, tmp_path):
+    schema = T.StructType.fromDDL("key string, created_at timestamp_ntz")
+    table = DayPartitionedTable(spark, str(tmp_path / "table"), schema, "key")
+    table.write_all(spark.createDataFrame([("a", datetime(2026, 1, 1)), ("b", datetime(2026, 1, 3))], schema))
+    moved = [("a", datetime(2026, 1, 2))]
+    table.merge(spark.createDataFrame(moved, schema))
+    assert sorted(map(tuple, table.read().collect())) == [*moved, ("b", datetime(2026, 1, 3))]
