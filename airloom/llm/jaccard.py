@@ -89,7 +89,7 @@ class Join:
     def _profiles(self) -> DataFrame:
         """Size, set hash, region keys and what else is known of each document without its partners."""
         words, share, ring_window = self.words, self.percent / 100, -math.log(self.percent / 100) + 1e-9
-        frequencies = self._frequencies()
+        frequencies = self.frequencies
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.frombuffer(frequencies, np.uint8)
@@ -145,10 +145,17 @@ class Join:
         return pairs.where(self._similar(both, F.col("a_size"), F.col("b_size"))).select("a", "b")
 
     def _compared(self, pairs: DataFrame, differences: bool = False) -> DataFrame:
-        """``pairs`` with both sizes, the size of the intersection and, if asked for, the elements of only one set."""
-        words = self.words
+        """``pairs`` with both sizes, the size of the intersection and, if asked for, the elements of only one set.
+
+        These are in an order that depends on b alone: first what b lacks, the
+        rarest of all documents first, then b's own, the most frequent first.
+        So what few documents have in common with each other, but not with b,
+        comes early.
+        """
+        words, frequencies = self.words, self.frequencies
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            common = np.frombuffer(frequencies, np.uint8)
             for batch in (part for whole in batches for part in by_size(whole, "a_text", 1 << 20)):
                 out = {name: [] for name in ("a_size", "b_size", "both", "apart")}
                 seen: dict[int, int] = {}
@@ -162,7 +169,11 @@ class Join:
                 for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
                     x, y = (found[cuts[seen[i]] : cuts[seen[i] + 1]] for i in (a, b))
                     apart = np.setxor1d(x, y, assume_unique=True)
-                    values = len(x), len(y), (len(x) + len(y) - len(apart)) // 2, apart.view(np.int64) if differences else None
+                    both = (len(x) + len(y) - len(apart)) // 2
+                    if differences:
+                        often = common[(apart >> np.uint64(44)).astype(np.int64)].astype(np.int64)
+                        apart = apart[np.lexsort((apart, np.where(np.isin(apart, y, assume_unique=True), 511 - often, often)))]
+                    values = len(x), len(y), both, apart.view(np.int64) if differences else None
                     for column, value in zip(out.values(), values, strict=True):
                         column.append(value)
                 types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())
@@ -198,17 +209,11 @@ class Join:
         # Two documents near the pivot are linked through it; cells without others are done.
         outside = own.where("not near").groupBy("cell").agg(F.min("differs").alias("least"))
         own = own.join(outside, "cell")
-        # A similar pair shares at least so many differences, so one of them is among each one's rarest.
+        # A similar pair shares at least so many differences, so one of them is among each one's first.
         shared = F.when(F.col("near"), F.ceil((F.col("differs") + F.col("least") - F.col("most")) / 2)).otherwise(F.col("differs") - F.col("most"))
-        own = own.withColumn("reach", F.col("differs") - F.greatest(shared, F.lit(1)) + 1)
-        each = own.select("cell", "id", "family", "near", "differs", "reach", F.explode("apart").alias("element"))
-        often = each.groupBy("cell", "element").agg(F.count("*").alias("often"))
-        ranked = each.join(often, ["cell", "element"]).groupBy("cell", "id", "family", "near", "differs", "reach").agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("often", "element"))), 1, F.greatest(F.first("reach"), F.lit(0)).cast("int")).alias("rare")
-        )
-        inner = ranked.select(
-            "id", "family", F.col("differs").cast("double").alias("off_centre"), "near", "cell", F.explode(F.filter("rare", lambda r: r["often"] > 1)).alias("rare")
-        ).withColumn("region", F.xxhash64("cell", "rare.element"))
+        reach = F.greatest(F.col("differs") - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
+        inner = own.select("id", "family", F.col("differs").cast("double").alias("off_centre"), "near", "cell", F.explode(F.slice("apart", 1, reach)).alias("element"))
+        inner = inner.withColumn("region", F.xxhash64("cell", "element"))
         return compared.where("near").select("a", "b"), inner.select("region", "id", "family", "off_centre", "near")
 
     def run(self) -> DataFrame:
@@ -218,6 +223,7 @@ class Join:
         without words, and those without id, are linked with nothing.
         """
         write = self.scratch.write
+        self.frequencies = self._frequencies()
         known = write(self._profiles(), "profiles")
         same = ["size", "hash", "check"]
         classes = write(known.where("size > 0 and id is not null").groupBy(same).agg(F.min("id").alias("first")), "classes")
