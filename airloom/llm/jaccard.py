@@ -204,7 +204,7 @@ class Join:
         window = 2 * (1 - self.percent / 100) + 1e-9
         placed = placed.join(nearest, ["region", "id"]).where(F.col("distance") <= F.col("nearest") + window)
         placed = placed.select(F.col("pivot").alias("cell"), "id", "pivot", "family").distinct()
-        own = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "near", "apart", self._most_apart(F.col("a_size")).alias("most"))
+        own = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("a_size").alias("size"), "near", "apart", self._most_apart(F.col("a_size")).alias("most"))
         own = placed.join(own, ["id", "pivot"]).withColumn("differs", F.size("apart"))
         # Two documents near the pivot are linked through it; cells without others are done.
         outside = own.where("not near").groupBy("cell").agg(F.min("differs").alias("least"))
@@ -212,9 +212,9 @@ class Join:
         # A similar pair shares at least so many differences, so one of them is among each one's first.
         shared = F.when(F.col("near"), F.ceil((F.col("differs") + F.col("least") - F.col("most")) / 2)).otherwise(F.col("differs") - F.col("most"))
         reach = F.greatest(F.col("differs") - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
-        inner = own.select("id", "family", F.col("differs").cast("double").alias("off_centre"), "near", "cell", F.explode(F.slice("apart", 1, reach)).alias("element"))
+        inner = own.select("id", "size", "family", "differs", "near", "cell", F.explode(F.slice("apart", 1, reach)).alias("element"))
         inner = inner.withColumn("region", F.xxhash64("cell", "element"))
-        return compared.where("near").select("a", "b"), inner.select("region", "id", "family", "off_centre", "near")
+        return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"), "near")
 
     def run(self) -> DataFrame:
         """``id``, ``size`` and ``component`` of every document.
@@ -234,21 +234,27 @@ class Join:
         regions = write(regions, "regions")
         pairs = regions.where("members = 2").select("a", "b")
         members = spread.join(regions.where("members > 2").select("region"), "region")
-        narrow = known.select("id", "family", "off_centre").dropDuplicates(["id"])
-        members = members.join(narrow, "id").withColumn("near", F.lit(False)).select("region", "id", "family", "off_centre", "near")
+        # The first pivot is the empty set, from which a document differs in all its shingles.
+        narrow = known.select("id", "size", "family", "off_centre", F.col("size").alias("differs")).dropDuplicates(["id"])
+        members = members.join(narrow, "id").withColumn("near", F.lit(False)).select("region", "id", "size", "family", "off_centre", "differs", "near")
         links, level = [], 0
         while True:
             members = write(members, f"members-{level}")
+            if level:
+                for name in ("large", "visits", "distances"):
+                    self.scratch.drop(f"{name}-{level - 1}")
             small_size = SMALL * 4**level
             sizes = members.groupBy("region").agg(F.count("*").alias("members"), F.every("near").alias("done")).where("members > 1 and not done")
             small = members.join(sizes.where(F.col("members") <= small_size).select("region"), "region")
-            side = lambda name: small.select("region", F.col("id").alias(name), F.col("near").alias(f"{name}_near"))
-            pairs = pairs.union(side("a").join(side("b"), "region").where("a < b and not (a_near and b_near)").select("a", "b"))
+            side = lambda name: small.select("region", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "size", "differs", "near")))
+            # Similar documents differ from the pivot in similarly many elements, by the triangle inequality.
+            window = F.abs(F.col("a_differs") - F.col("b_differs")) * (100 + self.percent) <= (F.col("a_size") + F.col("b_size")) * (100 - self.percent)
+            pairs = pairs.union(side("a").join(side("b"), "region").where("a < b and not (a_near and b_near)").where(window).select("a", "b"))
             large = write(members.join(sizes.where(F.col("members") > small_size).select("region"), "region"), f"large-{level}")
             if large.isEmpty():
                 break
             found, members = self._cells(large, level)
-            links.append(found)
+            links.append(write(found, f"near-{level}"))
             level += 1
         compared = self._compared(write(self._near(pairs, known), "pairs"))
         found = compared.where(self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))).select("a", "b")
