@@ -2,7 +2,9 @@ import hashlib
 import random
 import string
 
-from airloom.llm.secrets import document_secrets, encoding, find_secrets, language_bits, redacted
+import pytest
+
+from airloom.llm.secrets import ENCODINGS, document_secrets, encoding, find_secrets, language_bits, redacted
 
 # All credentials here are made up for the test.
 KEY = "AKIA" + "MADEUP0FORTEST00"
@@ -48,6 +50,18 @@ def test_random_strings_are_added_and_redacted(spark):
     assert [r["clean"] for r in found if r["text"] in words] == words and clean[-1] is None
 
 
+@pytest.mark.parametrize("length", [20, 32, 40])
+def test_bare_keys_of_every_encoding_are_found_among_words(spark, length):
+    rng = random.Random(length)
+    keys = [made_up(rng, length, alphabet) for name, alphabet in ENCODINGS.items() if name != "decimal" for _ in range(20)]
+    words = ["donaudampfschifffahrtsgesellschaft", "INTERNATIONALIZATIONS", "src/main/resources/templates/index", "CUSTOMER_ACCOUNT_SETTINGS_TABLE", "2021-07-15-report-final-v2", "3141592653589793238462"]
+    rows = [(f"the key {k} was used in 2019",) for k in keys] + [(f"see {w} there",) for w in words * 100]
+    found = [r["secrets"] for r in find_secrets(spark.createDataFrame(rows, "text string")).collect()]
+    by_encoding = [sum(map(bool, found[i : i + 20])) for i in range(0, len(keys), 20)]
+    assert min(by_encoding) >= 16 and sum(by_encoding) >= 0.93 * len(keys)
+    assert not any(found[len(keys) :])
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert document_secrets(spark, str(tmp_path)).count() == 0
