@@ -131,6 +131,11 @@ class PieceModel:
         return [self.languages[b] if s else UNDETERMINED for b, s in zip(best, spoken, strict=True)], np.where(spoken, chance, 0.0)
 
 
+def in_share(text: Column, share: Column) -> Column:
+    """Whether a text is in a fixed random ``share`` (0 to 1) of all texts, by its hash; exact to 2**-53."""
+    return F.xxhash64(text) / F.lit(2.0**64) + 0.5 <= share
+
+
 def train(labelled: DataFrame, pieces: list[str], sample: int = 4000, words: int = 60_000) -> PieceModel:
     """Fit a model on ``text`` and non-null ``lang`` of ``labelled``.
 
@@ -140,7 +145,7 @@ def train(labelled: DataFrame, pieces: list[str], sample: int = 4000, words: int
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     rows = max(labelled.select("lang").count(), 1)
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample / rows)))
+    picked = labelled.where(in_share(F.col("text"), F.lit(sample / rows)))
     split = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     counted = split.where(F.length("word") <= _LONGEST_WORD).groupBy("lang", "word").count()
     top = counted.orderBy(F.desc("count"), "word", "lang").limit(words).collect()

@@ -4,8 +4,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from airloom.llm.language import PieceModel, document_languages, words_of
+from airloom.llm.language import PieceModel, document_languages, in_share, words_of
 from tests.conftest import data_dir
 
 
@@ -52,6 +53,15 @@ def test_held_out_accuracy(spark):
     assert len(judged) > 200 and sum(judged) > 0.97 * len(judged)
 
 
+def test_tiny_shares_are_not_rounded_to_nothing(spark):
+    texts = spark.range(2_000_000).select(F.col("id").cast("string").alias("text"))
+    for share in (1e-5, 0.25):
+        expected = 2_000_000 * share
+        assert abs(texts.where(in_share(F.col("text"), F.lit(share))).count() - expected) < 5 * expected**0.5
+    least = texts.select(F.min(F.xxhash64("text") / F.lit(2.0**64) + 0.5)).first()[0]
+    assert least < 1e-5 and texts.where(in_share(F.col("text"), F.lit(least))).count() == 1
+
+
 def test_no_labels_and_no_documents(spark, tmp_path):
     schema = "doc_id long, text string, lang string, score string"
     spark.createDataFrame([(1, "some words", None, "clash"), (None, None, "en", None)], schema).write.parquet(str(tmp_path / "a/documents.parquet"))
