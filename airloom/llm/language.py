@@ -14,7 +14,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.llm.common import add_columns, kept, start, tokenizer_file
@@ -131,32 +131,36 @@ class PieceModel:
         return [self.languages[b] if s else UNDETERMINED for b, s in zip(best, spoken, strict=True)], np.where(spoken, chance, 0.0)
 
 
-def in_share(text: Column, share: Column) -> Column:
-    """Whether a text is in a fixed random ``share`` (0 to 1) of all texts, by its hash; exact to 2**-53."""
-    return F.xxhash64(text) / F.lit(2.0**64) + 0.5 <= share
+def hash_place(text: Column) -> Column:
+    """A fixed random number from 0 to 1 for each text; those up to x are a share x of all texts, exact to 2**-53."""
+    return F.xxhash64(text) / F.lit(2.0**64) + 0.5
 
 
 def train(labelled: DataFrame, pieces: list[str], sample: int = 4000, words: int = 60_000) -> PieceModel:
     """Fit a model on ``text`` and non-null ``lang`` of ``labelled``.
 
-    ``sample`` bounds the labelled rows that are used (about that many, picked
-    by a hash of the text); ``words`` bounds the distinct words fitted, the
-    most frequent ones.  Without any labelled word the model has no languages.
+    Both bounds hold for each language by itself, so a rare one is learned as
+    well as in a small table: ``sample`` for its texts (about that many, picked
+    by a hash; at least one), ``words`` for its distinct words, the most
+    frequent ones.  Without any labelled word the model has no languages.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    rows = max(labelled.select("lang").count(), 1)
-    picked = labelled.where(in_share(F.col("text"), F.lit(sample / rows)))
+    place = hash_place(F.col("text"))
+    shares = labelled.groupBy("lang").agg(F.greatest(F.lit(sample) / F.count("*"), F.min(place)).alias("share"))
+    picked = labelled.join(F.broadcast(shares), "lang").where(place <= F.col("share"))
     split = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     counted = split.where(F.length("word") <= _LONGEST_WORD).groupBy("lang", "word").count()
-    top = counted.orderBy(F.desc("count"), "word", "lang").limit(words).collect()
-    languages = sorted({r["lang"] for r in top})
-    row = {w: i for i, w in enumerate(sorted({r["word"] for r in top}))}
-    counts = np.zeros((len(row), len(languages)))
-    for r in top:
-        counts[row[r["word"]], languages.index(r["lang"])] = r["count"]
-    model = PieceModel(pieces, languages)
-    if languages:
-        model.fit(list(row), counts)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= words)
+    # One language at a time reaches this process and is fitted: they don't depend on each other.
+    fitted = {}
+    for r in top.groupBy("lang").agg(F.collect_list("word").alias("words"), F.collect_list("count").alias("counts")).toLocalIterator():
+        own = PieceModel(pieces, [r["lang"]])
+        own.fit(r["words"], np.array(r["counts"], float)[:, None])
+        fitted[r["lang"]] = own.chances
+    model = PieceModel(pieces, sorted(fitted))
+    if fitted:
+        model.chances = np.concatenate([fitted[language] for language in model.languages], axis=1)
     return model
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airloom.llm.language import PieceModel, document_languages, in_share, words_of
+from airloom.llm.language import PieceModel, document_languages, hash_place, train, words_of
 from tests.conftest import data_dir
 
 
@@ -55,11 +55,20 @@ def test_held_out_accuracy(spark):
 
 def test_tiny_shares_are_not_rounded_to_nothing(spark):
     texts = spark.range(2_000_000).select(F.col("id").cast("string").alias("text"))
+    place = hash_place(F.col("text"))
     for share in (1e-5, 0.25):
         expected = 2_000_000 * share
-        assert abs(texts.where(in_share(F.col("text"), F.lit(share))).count() - expected) < 5 * expected**0.5
-    least = texts.select(F.min(F.xxhash64("text") / F.lit(2.0**64) + 0.5)).first()[0]
-    assert least < 1e-5 and texts.where(in_share(F.col("text"), F.lit(least))).count() == 1
+        assert abs(texts.where(place <= share).count() - expected) < 5 * expected**0.5
+    least = texts.select(F.min(place)).first()[0]
+    assert least < 1e-5 and texts.where(place <= least).count() == 1
+
+
+def test_rare_languages_are_learned(spark):
+    common = spark.range(5000).select(F.lit("en").alias("lang"), F.concat(F.lit("the weather was good on day "), F.col("id").cast("string")).alias("text"))
+    rare = spark.createDataFrame([("fi", "sää oli hyvä koko päivän")], "lang string, text string")
+    model = train(common.union(rare), ["▁", "▁the", "▁sää", "hyvä", "good", "w", "e", "a", "ä", "o"], sample=20, words=6)
+    assert model.languages == ["en", "fi"]
+    assert model.predict(["the good weather", "hyvä sää"])[0] == ["en", "fi"]
 
 
 def test_no_labels_and_no_documents(spark, tmp_path):
