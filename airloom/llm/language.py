@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 # Marks the start of a word in the vocabulary.
 _START = "▁"
-_LONGEST_PIECE = 8
 # Longer runs of letters count as several words.
 _LONGEST_WORD = 40
 # Distinct words remembered per worker.
@@ -37,7 +36,7 @@ def letter_pieces(model: bytes) -> list[str]:
 
     vocabulary = SentencePieceProcessor(model_proto=model)
     pieces = (vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= _LONGEST_PIECE and LETTERS.fullmatch(p.removeprefix(_START)) and p == p.lower()})
+    return sorted({p for p in pieces if LETTERS.fullmatch(p.removeprefix(_START)) and p == p.lower()})
 
 
 def words_of(text: str) -> list[str]:
@@ -54,6 +53,8 @@ class PieceModel:
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
         self.row = {p: i for i, p in enumerate(pieces)}
+        # Also the beginnings of pieces, so that a search ends where no piece goes on: -1, or the last row for one character.
+        self.begun = {p[:n]: len(pieces) if n == 1 else -1 for p in pieces for n in range(1, len(p))} | self.row
         self.chances = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
@@ -64,17 +65,19 @@ class PieceModel:
     def _cuts(self, words: list[str]) -> list[tuple[np.ndarray, ...]]:
         """For each end position, the (word, start, piece) of all pieces that end there."""
         by_end: list[list[int]] = [[] for _ in range(_LONGEST_WORD + 2)]
-        find, other = self.row.get, len(self.row)
+        find, other = self.begun.get, len(self.row)
         for w, word in enumerate(words):
             word = _START + word
-            for end in range(1, len(word) + 1):
-                out = by_end[end]
-                for begin in range(max(0, end - _LONGEST_PIECE), end):
+            for begin in range(len(word)):
+                if word[begin] not in self.begun:
+                    by_end[begin + 1] += (w, begin, other)
+                    continue
+                for end in range(begin + 1, len(word) + 1):
                     piece = find(word[begin:end])
-                    if piece is not None:
-                        out += (w, begin, piece)
-                    elif begin == end - 1:
-                        out += (w, begin, other)
+                    if piece is None:
+                        break
+                    if piece >= 0:
+                        by_end[end] += (w, begin, piece)
         return [tuple(np.array(cuts, np.int64).reshape(-1, 3).T) for cuts in by_end]
 
     def _forward(self, count: int, cuts: list[tuple[np.ndarray, ...]]) -> np.ndarray:

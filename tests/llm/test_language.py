@@ -22,9 +22,9 @@ def all_cuts(word, chance, other):
 
 
 def test_forward_pass_sums_all_cuts():
-    model = PieceModel(["▁", "▁a", "a", "ab", "b", "ba"], ["x", "y"])
-    model.chances = np.random.default_rng(1).dirichlet(np.ones(7), 2).T
-    words = ["abab", "a", "bzba", "ß"]
+    model = PieceModel(["▁", "▁a", "a", "ab", "b", "ba", "▁ababbabbaab", "cab"], ["x", "y"])
+    model.chances = np.random.default_rng(1).dirichlet(np.ones(9), 2).T
+    words = ["abab", "a", "bzba", "ß", "ababbabbaab", "ababbabbaaba", "cabcac"]
     for word, got in zip(words, model.log_chances(words), strict=True):
         for k in range(2):
             chance = {p: model.chances[i, k] for p, i in model.row.items()}
