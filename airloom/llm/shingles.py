@@ -8,7 +8,7 @@ import numpy as np
 
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
-_SPACES = [0x20, *range(0x09, 0x0E)]
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,10 +37,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of ``data``, which ends with a space."""
+def word_hashes(data: bytes, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of ``data``; ``between`` says for each byte whether it separates words.
+
+    ``data`` ends with such a byte.  A-Z count as a-z.
+    """
     letters = np.frombuffer(data, np.uint8)
-    space = np.isin(np.arange(256), _SPACES)[letters]
+    space = between[letters]
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space])))
     begin, end = edge[::2], edge[1::2]
     size = _CHUNK
@@ -48,7 +51,7 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         size *= 2
     power, inverse = _powers(size)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_letters()[letters] * power[: len(data)], dtype=np.uint64)])
-    return begin, mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+    return begin, end, mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
 
 
 def shingle_sets(texts: list[str | None], words: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def shingle_sets(texts: list[str | None], words: int = 3) -> tuple[np.ndarray, n
     begins, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     while at < len(data):
         stop = data.find(b" ", at + _CHUNK) + 1 or len(data)
-        begin, word = _words(data[at:stop])
+        begin, _, word = word_hashes(data[at:stop])
         begins.append(begin + at)
         hashes.append(word)
         at = stop
