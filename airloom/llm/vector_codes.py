@@ -14,12 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.common import Scratch, by_length, start
-from airloom.operators.keys import broadcast_small
+from airloom.operators.keys import sized_keys
 from airloom.sources.documents import read_table
 
 PARTS = 4
@@ -167,5 +166,5 @@ def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     codes = codes.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", *known)
     labels = codes.groupBy("unlabelled", "group").agg(F.sum("error").alias("label_error"))
     digest = F.sha2(F.lit(",".join(map(str, entries.ravel().tolist()))), 256)
-    joined = codes.join(broadcast_small(labels), ["unlabelled", "group"])
+    joined = codes.join(sized_keys(labels), ["unlabelled", "group"])
     return joined.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
