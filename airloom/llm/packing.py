@@ -11,6 +11,7 @@ own input split, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -28,9 +29,18 @@ from airloom.sources.documents import read_table
 _CLASSES = 128
 # Tokens packed together: a task holds that many at 4 bytes each, plus one document.
 _WINDOW = 16 << 20
-# Distinct words remembered per worker.
-_REMEMBERED = 600_000
+# Distinct words remembered per worker, about 50 MB, and characters of the longest of them.
+_REMEMBERED, _LONG = 300_000, 64
 _OUT_BYTES = 8 << 20
+# Text of which every character is one of its own, in any surroundings, and its words: contractions, runs of
+# letters, single digits, runs of symbols.
+_LATIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*").fullmatch
+_LATIN_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+").findall
+
+
+def _is_latin(text: str) -> bool:
+    # Special tokens are found before anything is cut.
+    return "<|" not in text and _LATIN(text) is not None
 
 
 @cache
@@ -112,7 +122,7 @@ def pack(lengths: np.ndarray, size: int) -> list[list[tuple[int, int, int]]]:
 
 
 class Words(dict):
-    """Token ids (little-endian unsigned 32-bit) of words between white space."""
+    """Token ids (little-endian unsigned 32-bit) of words, as the tokenizer cuts them out of texts."""
 
     def __init__(self, file: bytes):
         from tokenizers import Tokenizer
@@ -121,24 +131,42 @@ class Words(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(file.decode())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts.
+    def _cut(self, text: str) -> list[str]:
+        """Parts of ``text`` whose ids make up those of the whole.
 
-        The tokenizer never joins characters across white space, so a text's
-        ids are those of its words.  str.split also splits at the separators
-        U+001C to U+001F, which the tokenizer keeps as symbols: texts with
-        these are encoded whole.
+        ASCII and the letters of Latin-1 never join into other characters, so
+        they are cut as the tokenizer does.  Other text is cut at white space,
+        which the tokenizer never joins across.  str.split also splits at the
+        separators U+001C to U+001F, which the tokenizer keeps as symbols:
+        texts with these stay whole.
         """
-        plain = [not any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        words = [t.split() if p else [t] for t, p in zip(texts, plain, strict=True)]
-        new = list(set().union(*words).difference(self))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        out = [b"".join(map(self.__getitem__, w)) for w in words]
-        if len(self) > _REMEMBERED:  # what came first recurs most
-            for word in new:
+        if _is_latin(text):
+            return _LATIN_WORDS(text.lower())
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]
+        return [part for word in text.split() for part in (_LATIN_WORDS(word.lower()) if _is_latin(word) else [word])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts."""
+        parts = [self._cut(t) for t in texts]
+        new = list(set().union(*parts).difference(self))
+        latin, other = [], []
+        for word in new:
+            (latin if _is_latin(word) else other).append(word)
+        for i in range(0, len(latin), 500):
+            # Many words go through the tokenizer as one text; it numbers them in the result.
+            some = latin[i : i + 500]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, word = np.array(found.ids, "<u4"), np.array(found.word_ids)
+            ends = (4 * np.append(np.flatnonzero(np.diff(word)) + 1, len(ids))).tolist()
+            data = ids.tobytes()
+            self.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends, strict=False))
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        out = [b"".join(map(self.__getitem__, p)) for p in parts]
+        full = len(self) > _REMEMBERED  # what came first recurs most
+        for word in new:
+            if full or len(word) > _LONG:
                 del self[word]
         return out
 
@@ -146,8 +174,9 @@ class Words(dict):
 def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int, size: int = 4096, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents, each with its tokens and its place in a sequence.
 
-    ``tokenizer`` is the content of a tokenizer file that drops white space
-    and splits there; ``end_id`` follows each document.  A NULL or empty text
+    ``tokenizer`` is the content of a tokenizer file that puts texts in lower
+    case, drops white space and cuts words as ``_LATIN_WORDS`` does; ``end_id``
+    follows each document.  A NULL or empty text
     is that id alone.  Columns: ``key``, start (the document's tokens before
     the piece), length, tokens (binary, little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset (place of the piece's first token).

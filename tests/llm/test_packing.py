@@ -1,11 +1,14 @@
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airloom.llm.common import tokenizer_file
-from airloom.llm.packing import fillings, pack, packed_documents, repeats
+from airloom.llm.packing import Words, fillings, pack, packed_documents, repeats
 
 
 def test_repeats_solve_a_histogram_that_fillings_can_use_up():
@@ -60,6 +63,18 @@ def test_query_packs_the_library_s_ids(spark, tmp_path):
         assert at <= 4096
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("abSTl'’ \t\n.,-<|>09éÉÿßÿ\u0301\u0338=İıàΣя\xa0\x85\x1c×ªﬁ日") | st.characters(codec="utf-8"), max_size=30), max_size=6))
+def test_words_make_up_the_ids_of_whole_texts(texts):
+    got = words().encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [e.ids for e in words().tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+@cache
+def words():
+    return Words(tokenizer_file("word_bpe_49k.json"))
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert packed_documents(spark, str(tmp_path)).count() == 0
