@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.config import new_run_dir, prepare_session
@@ -84,6 +85,28 @@ def own_name(df: DataFrame, name: str) -> str:
     return name
 
 
+# Bits that ``among`` keeps for a set of values (4 MB), in blocks of the size of Spark's bitmaps.
+_BITS, _BLOCK = 1 << 25, 1 << 15
+
+
+def among(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``df`` without most rows whose ``column`` isn't in ``values`` (one column), and without NULLs.
+
+    Keeps wide rows that a join will drop out of its shuffle.  The values
+    travel as a bitmap of their hashes, whose size doesn't depend on their
+    number; the more values, the more other rows stay.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(_BITS))
+    block, at, bits = (own_name(df, n) for n in ("block", "at", "bits"))
+    places = values.select(place(F.col(values.columns[0])).alias(at))
+    maps = places.groupBy(F.floor(F.col(at) / _BLOCK).alias(block)).agg(F.bitmap_construct_agg(F.col(at) % _BLOCK).alias(bits))
+    placed = df.where(F.col(column).isNotNull()).withColumn(at, place(F.col(column))).withColumn(block, F.floor(F.col(at) / _BLOCK))
+    inside = F.col(at) % _BLOCK
+    byte = F.conv(F.hex(F.substring(F.col(bits), F.floor(inside / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (inside % 8).cast("int")) % 2 == 1
+    return placed.join(F.broadcast(maps), block).where(is_set).select(*df.columns)
+
+
 def _runs(batch: pa.RecordBatch, lengths: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     row = 0

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import Scratch, by_size, start
+from airloom.llm.common import Scratch, among, by_size, start
 from airloom.llm.components import component_roots
 from airloom.llm.shingles import mix, shingle_sets
 from airloom.sources.documents import read_table
@@ -180,25 +180,26 @@ class Join:
                 columns = [pa.array(c, t) for c, t in zip(out.values(), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", *out])
 
-        side = lambda name: self.docs.where("id is not null").select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
+        side = lambda name: among(self.docs, "id", pairs.select(name)).select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
         texts = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
         return texts.mapInArrow(compare, "a long, b long, a_size long, b_size long, both long, apart array<long>")
 
     def _cells(self, members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         """Links of large regions to their pivots, and the smaller regions that the differences from pivots span."""
         place = F.struct("off_centre", "id")
-        pivots = members.groupBy("region", "family").agg(F.min(place).alias("centre")).select("region", "centre")
-        visits = members.withColumn("place", place).join(pivots, "region").where("id <> centre.id")
-        visits = visits.select("region", "id", "family", "place", "centre", F.col("centre.id").alias("pivot"))
-        visits = self.scratch.write(visits, f"visits-{level}")
+        pivots = members.groupBy("region", "family").agg(F.min(place).alias("centre"))
+        pivots = pivots.groupBy("region").agg(F.sort_array(F.collect_list("centre"))["id"].alias("pivots"))
+        # Regions with the same pivots become one: many near copies share nearly all their regions.
+        visits = members.join(pivots, "region").select(F.xxhash64("pivots").alias("region"), "id", "family", "pivots").distinct()
+        visits = visits.withColumn("own", F.array_position("pivots", F.col("id"))).select("region", "id", "family", "own", F.posexplode("pivots").alias("at", "pivot"))
+        visits = self.scratch.write(visits.where("id <> pivot"), f"visits-{level}")
         compared = self._compared(visits.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), differences=True)
         compared = self.scratch.write(compared.withColumn("near", self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))), f"distances-{level}")
         distance = 1 - F.col("both") / (F.col("a_size") + F.col("b_size") - F.col("both"))
         far = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), distance.alias("distance"))
         # A pivot near a more central one of its region adds nothing to it.
         near = compared.where("near").select(F.col("a").alias("id"), F.col("b").alias("pivot"))
-        spare = visits.where("place > centre").join(pivots.select("region", F.col("centre").alias("place")), ["region", "place"])
-        spare = spare.join(near, ["id", "pivot"]).select("region", F.col("id").alias("pivot")).distinct()
+        spare = visits.where("own > at + 1").join(near, ["id", "pivot"]).select("region", F.col("id").alias("pivot")).distinct()
         placed = visits.join(spare, ["region", "pivot"], "left_anti").join(far, ["id", "pivot"])
         nearest = placed.groupBy("region", "id").agg(F.min("distance").alias("nearest"))
         window = 2 * (1 - self.percent / 100) + 1e-9
