@@ -52,8 +52,8 @@ def max_score(query: np.ndarray, data: np.ndarray, low: np.ndarray, high: np.nda
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k best vectors for each query.
 
-    Both tables have vec_id (long) and terms (array<long>, all of one length).
-    A vector with the query's own vec_id is no candidate.  Ties go to the
+    Both tables have vec_id (long) and terms (array<long>).  A query meets the
+    vectors of its own length.  Scores are exact up to 2**53.  A vector with the query's own vec_id is no candidate.  Ties go to the
     smaller vec_id.  Repeated rows count once.  Every block of queries meets
     every shard of vectors in a task of its own.
     """
@@ -81,7 +81,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     column.append(values.astype(np.int64))
         return pa.table({n: np.concatenate([np.zeros(0, np.int64), *c]) for n, c in zip(("query_id", "vec_id", "score"), out, strict=True)})
 
-    found = data.union(asked).groupBy("shard", "block").applyInArrow(search, "query_id long, vec_id long, score long")
+    found = data.union(asked).groupBy(F.size("terms"), "shard", "block").applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

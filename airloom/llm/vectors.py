@@ -66,8 +66,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _linked(ids: np.ndarray, part: np.ndarray, x: np.ndarray, codes: np.ndarray, code: int, least: float):
-    """Links inside one bucket: per vector the links first met here, and the smallest id it reaches."""
+def _linked(ids: np.ndarray, copies: np.ndarray, part: np.ndarray, x: np.ndarray, codes: np.ndarray, code: int, least: float):
+    """Links inside one bucket: per vector the links first met here, each counted once per copy, and the smallest id it reaches."""
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     a, b = np.nonzero(np.triu(x @ x.T >= least, 1))
     if part[0] != part[-1] or (part != part[0]).any():
@@ -78,7 +78,8 @@ def _linked(ids: np.ndarray, part: np.ndarray, x: np.ndarray, codes: np.ndarray,
         p, q = a[i : i + _PAIRS], b[i : i + _PAIRS]
         common = np.where((codes[p][:, :, None] == codes[q][:, None, :]).any(axis=2), codes[p], np.iinfo(np.int64).max)
         first = common.min(axis=1) == code
-        count += np.bincount(p[first], minlength=len(ids)) + np.bincount(q[first], minlength=len(ids))
+        np.add.at(count, p[first], copies[q[first]])
+        np.add.at(count, q[first], copies[p[first]])
     reach, before = ids.copy(), None
     while before is None or (reach != before).any():
         before = reach.copy()
@@ -94,13 +95,19 @@ def near_duplicates(vectors: DataFrame, least: float, scratch: Scratch) -> DataF
     Vectors link when their labels are equal and their cosine is at least
     ``least``.  Vectors without label, and those that are NULL, zero or hold
     NULL or non-finite components, link with nothing.  Repeated rows are one
-    vector.  Hashing finds nearly all links at cosines of 0.98 and more; it
+    vector.  Of equal vectors only one is compared with others, and its links
+    count for all.  Hashing finds nearly all links at cosines of 0.98 and more; it
     never reports one below ``least``.
     """
     vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding")).distinct()
     number = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     sound = "label is not null and vec_id is not null and size(embedding) > 0"
     valid = vectors.where(sound).where(F.forall("embedding", number) & F.exists("embedding", lambda v: v != 0))
+    same = ["label", "width", "hash", "check"]
+    hashed_vector = {"width": F.size("embedding"), "hash": F.xxhash64("embedding"), "check": F.xxhash64(F.lit(1), "embedding")}
+    valid = valid.withColumns(hashed_vector)
+    classes = valid.groupBy(*same).agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count("*").alias("copies"))
+    classes = scratch.write(classes.select(*same, "first.*", "copies"), "classes")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,9 +119,10 @@ def near_duplicates(vectors: DataFrame, least: float, scratch: Scratch) -> DataF
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))], [*batch.schema.names, "codes"])
 
     kind = valid.schema["label"].dataType.simpleString()
-    coded = valid.mapInArrow(hashed, f"vec_id long, label {kind}, embedding array<double>, codes array<long>")
+    coded = classes.select("vec_id", "copies", "label", "width", "embedding")
+    coded = coded.mapInArrow(hashed, f"vec_id long, copies long, label {kind}, width int, embedding array<double>, codes array<long>")
     coded = scratch.write(coded, "coded")
-    visits = coded.withColumn("width", F.size("embedding")).withColumn("code", F.explode(F.array_distinct("codes")))
+    visits = coded.withColumn("code", F.explode(F.array_distinct("codes")))
     sizes = visits.groupBy("label", "width", "code").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
@@ -122,7 +130,7 @@ def near_duplicates(vectors: DataFrame, least: float, scratch: Scratch) -> DataF
     placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     met = (
         placed.groupBy("label", "width", "code", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .agg(F.collect_list(F.struct("vec_id", "part", "embedding", "codes")).alias("met"))
+        .agg(F.collect_list(F.struct("vec_id", "copies", "part", "embedding", "codes")).alias("met"))
         .where("size(met) > 1")
         .select("code", "low", "high", "met")
     )
@@ -132,10 +140,10 @@ def near_duplicates(vectors: DataFrame, least: float, scratch: Scratch) -> DataF
             out = [], [], []
             for code, low, high, members in zip(*batch.columns, strict=True):
                 rows = members.values
-                ids, part = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "part"))
+                ids, copies, part = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "copies", "part"))
                 if low.as_py() != high.as_py() and (part == part[0]).all():
                     continue
-                count, reach = _linked(ids, part, _matrix(rows.field("embedding")), _matrix(rows.field("codes")).astype(np.int64), code.as_py(), least)
+                count, reach = _linked(ids, copies, part, _matrix(rows.field("embedding")), _matrix(rows.field("codes")).astype(np.int64), code.as_py(), least)
                 found = (count > 0) | (reach != ids)
                 for column, values in zip(out, (ids, count, reach), strict=True):
                     column.append(values[found])
@@ -145,13 +153,14 @@ def near_duplicates(vectors: DataFrame, least: float, scratch: Scratch) -> DataF
     found = scratch.write(met.mapInArrow(compared, "vec_id long, links long, reach long"), "found")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     roots = component_roots(found.select(F.col("vec_id").alias("a"), F.col("reach").alias("b")), scratch)
-    component = F.coalesce("root", "vec_id")
-    return (
-        vectors.select("vec_id").distinct()
-        .join(links, "vec_id", "left")
-        .join(roots.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
-    )
+    reached = classes.join(links, "vec_id", "left").join(roots.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    reached = reached.select(*same, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "vec_id").alias("component"))
+    # Few bytes a vector; a class of very many equal vectors is a skewed key that adaptive execution splits.
+    own = valid.select("vec_id", *same).join(reached, same)
+    other = vectors.join(valid.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component"))
+    found = own.select("vec_id", "links", "component").unionByName(other)
+    found = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"), F.min("component").alias("component_id"))
+    return found.withColumn("kept", F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)))
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -77,6 +77,21 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         assert sorted(found) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
 
 
+def test_many_equal_vectors(spark):
+    near = [1.0, 0.0, 0.01, 0.0]
+    equal = spark.range(100_000).selectExpr("id + 5 as vec_id", "array(1D, 0D, 0D, 0D) as embedding", "1 as label")
+    few = spark.createDataFrame([(1, near, 1), (2, near, 2), (3, [0.0, 1.0, 0.0, 0.0], 1), (200_000, near, 1)], "vec_id long, embedding array<double>, label int")
+    got = vectors.near_duplicates(equal.union(few), 0.98, Scratch(spark, "test"))
+    counts = {tuple(r)[:-1]: r["count"] for r in got.groupBy("n_links", "component_id", "kept").count().collect()}
+    assert counts == {(100_001, 1, False): 100_001, (100_001, 1, True): 1, (0, 2, True): 1, (0, 3, True): 1}
+
+
+def test_vectors_meet_only_those_of_their_length(spark):
+    rows = spark.createDataFrame([(1, [1, 2, 3]), (2, [5]), (3, [4, 4]), (4, [1, 1, 1]), (5, [2])], "vec_id long, terms array<long>")
+    got = search.top_k(rows, rows, 3).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in got) == [(1, 4, 6), (2, 5, 10), (4, 1, 6), (5, 2, 10)]
+
+
 def test_few_ties_and_no_vectors(spark, tmp_path):
     rows = [(0, [1.0, 1.0]), (50, [1.0, 1.0]), (3, [1.0, 1.0]), (4, None), (5, [None, 1.0]), (3, [1.0, 1.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "a/embeddings.parquet"))
