@@ -7,7 +7,7 @@ dropped; the rest is rendered.  Only built-in Spark expressions run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.config import prepare_session
@@ -36,8 +36,19 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     return hashed.join(kept.select("conv_id"), "conv_id", "left_semi").select("conv_id", "position", "turn", "role", "text")
 
 
+def markup(role: str = "role", text: str = "text") -> Column:
+    """A turn in chat markup: its role between ``<|`` and ``|>`` on a line, then its text.
+
+    No role or text can begin a turn: a backslash goes between ``<`` and ``|``,
+    and one more where some are already, so the text can be restored.  In
+    roles, characters of the markup become ``_``.
+    """
+    name = F.translate(F.coalesce(role, F.lit("unknown")), "<|>\n", "____")
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+    return F.concat(F.lit("<|"), name, F.lit("|>\n"), plain, F.lit("\n"))
+
+
 def rendered_turns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each turn of the maximal conversations in chat markup; joined by position they make up the conversation."""
     prepare_session(spark)
-    markup = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n"))
-    return maximal_turns(read_table(spark, sf_dir, "conversations")).select("conv_id", "position", markup.alias("rendered"))
+    return maximal_turns(read_table(spark, sf_dir, "conversations")).select("conv_id", "position", markup().alias("rendered"))
