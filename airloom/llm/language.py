@@ -10,11 +10,12 @@ word counts of labelled texts.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.common import add_columns, kept, start, tokenizer_file
@@ -28,6 +29,8 @@ _START = "▁"
 _LONGEST_WORD = 40
 # Distinct words remembered per worker.
 _REMEMBERED = 150_000
+# Words scored at a time.
+_BLOCK = 10_000
 
 
 def letter_pieces(model: bytes) -> list[str]:
@@ -78,7 +81,7 @@ class PieceModel:
                         break
                     if piece >= 0:
                         by_end[end] += (w, begin, piece)
-        return [tuple(np.array(cuts, np.int64).reshape(-1, 3).T) for cuts in by_end]
+        return [tuple(np.array(cuts, np.int32).reshape(-1, 3).T) for cuts in by_end]
 
     def _forward(self, count: int, cuts: list[tuple[np.ndarray, ...]]) -> np.ndarray:
         """Summed probability of all cuts of each word's first characters: position by word by language."""
@@ -97,29 +100,34 @@ class PieceModel:
 
     def fit(self, words: list[str], counts: np.ndarray, rounds: int = 4, smoothing: float = 0.1) -> None:
         """Expectation maximisation on ``counts`` of each word in each language."""
-        cuts, size = self._cuts(words), len(words)
-        lengths = np.array([len(w) + 1 for w in words])
+        blocks = [slice(i, i + _BLOCK) for i in range(0, len(words), _BLOCK)]
+        cuts = [self._cuts(words[b]) for b in blocks]
         for _ in range(rounds):
-            ahead = self._forward(size, cuts)
-            weight = counts / ahead[lengths, range(size)]
-            behind = np.zeros_like(ahead)
-            behind[lengths, range(size)] = weight
             used = np.full_like(self.chances, smoothing)
-            for end in range(len(cuts) - 1, 0, -1):
-                word, begin, piece = cuts[end]
-                if len(word):
-                    back = behind[end, word] * self.chances[piece]
-                    np.add.at(behind, (begin, word), back)
-                    np.add.at(used, piece, back * ahead[begin, word])
+            for block, own in zip(blocks, cuts, strict=True):
+                self._count_uses(words[block], counts[block], own, used)
             self.chances = used / used.sum(axis=0)
 
+    def _count_uses(self, words: list[str], counts: np.ndarray, cuts: list[tuple[np.ndarray, ...]], used: np.ndarray) -> None:
+        """Add to ``used`` how often each piece is expected in ``words``."""
+        ahead = self._forward(len(words), cuts)
+        last = [len(w) + 1 for w in words], range(len(words))
+        behind = np.zeros_like(ahead)
+        behind[last] = counts / ahead[last]
+        for end in range(len(cuts) - 1, 0, -1):
+            word, begin, piece = cuts[end]
+            if len(word):
+                back = behind[end, word] * self.chances[piece]
+                np.add.at(behind, (begin, word), back)
+                np.add.at(used, piece, back * ahead[begin, word])
+
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
         """The most likely language of each text and its posterior probability (equal priors, ties to the first by name)."""
         words = [words_of(t or "") for t in texts]
         new = list(set().union(*words).difference(self.known))
         before = len(self.known)
         self.known.update(zip(new, range(before, before + len(new)), strict=True))
-        fresh = [self.log_chances(new[i : i + 20_000]) for i in range(0, len(new), 20_000)]
+        fresh = [self.log_chances(new[i : i + _BLOCK]) for i in range(0, len(new), _BLOCK)]
         self.scores = np.concatenate([self.scores, *fresh])
         index = np.fromiter((self.known[w] for own in words for w in own), np.int64)
         text = np.repeat(np.arange(len(words)), list(map(len, words)))
@@ -139,25 +147,22 @@ def hash_place(text: Column) -> Column:
     return F.xxhash64(text) / F.lit(2.0**64) + 0.5
 
 
-def train(labelled: DataFrame, pieces: list[str], sample: int = 4000, words: int = 60_000) -> PieceModel:
+def train(labelled: DataFrame, pieces: list[str], sample: int = 2000) -> PieceModel:
     """Fit a model on ``text`` and non-null ``lang`` of ``labelled``.
 
-    Both bounds hold for each language by itself, so a rare one is learned as
-    well as in a small table: ``sample`` for its texts (about that many, picked
-    by a hash; at least one), ``words`` for its distinct words, the most
-    frequent ones.  Without any labelled word the model has no languages.
+    Each language is learned from all words of about ``sample`` of its texts,
+    picked by a hash; at least one.  So a rare language is learned as well as
+    in a small table.  Without any labelled word the model has no languages.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     place = hash_place(F.col("text"))
     shares = labelled.groupBy("lang").agg(F.greatest(F.lit(sample) / F.count("*"), F.min(place)).alias("share"))
     picked = labelled.join(F.broadcast(shares), "lang").where(place <= F.col("share"))
-    split = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    counted = split.where(F.length("word") <= _LONGEST_WORD).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counted.withColumn("rank", rank).where(F.col("rank") <= words)
+    split = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{_LONGEST_WORD}}})"), 1)).alias("word"))
+    counted = split.groupBy("lang", "word").count()
     # One language at a time reaches this process and is fitted: they don't depend on each other.
     fitted = {}
-    for r in top.groupBy("lang").agg(F.collect_list("word").alias("words"), F.collect_list("count").alias("counts")).toLocalIterator():
+    for r in counted.groupBy("lang").agg(F.collect_list("word").alias("words"), F.collect_list("count").alias("counts")).toLocalIterator():
         own = PieceModel(pieces, [r["lang"]])
         own.fit(r["words"], np.array(r["counts"], float)[:, None])
         fitted[r["lang"]] = own.chances
@@ -174,12 +179,15 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
     languages, is ``und`` with score 0.  Columns of those names are replaced.
     """
     key = model.chances.tobytes()[:4096] + repr(model.languages).encode()
+    # Sent once to each executor.  A task works on a copy, so that words remembered with it can be forgotten.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    languages = model.languages
 
     def values(texts: list[str | None]) -> list[pa.Array]:
-        if not model.languages:
+        if not languages:
             return [pa.array([UNDETERMINED] * len(texts)), pa.array([0.0] * len(texts))]
-        languages, scores = kept(key, lambda: model).predict(texts)
-        return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+        best, scores = kept(key, lambda: copy(shared.value)).predict(texts)
+        return [pa.array(best, pa.string()), pa.array(scores, pa.float64())]
 
     return add_columns(docs, text, "lang_pred string, score double", values)
 

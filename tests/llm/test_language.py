@@ -44,6 +44,24 @@ def test_long_runs_of_letters_are_cut():
     assert list(map(len, words_of("x" * 100 + " y"))) == [40, 40, 20, 1]
 
 
+def test_every_word_of_the_sampled_texts_teaches(spark):
+    # One run of 90 letters: training cuts it as prediction does.
+    table = spark.createDataFrame([("x" * 90, "xx"), ("yz " * 3, "yy")], "text string, lang string")
+    model = train(table, ["x", "xx", "y", "z"])
+    assert model.chances[model.row["xx"]].argmax() == model.languages.index("xx")
+    assert model.predict(["x" * 90, "yz"])[0] == ["xx", "yy"]
+
+
+def test_fitting_in_blocks_changes_nothing(monkeypatch):
+    words, counts = ["the", "der", "ed", "these"], np.array([[0, 9], [7, 0], [1, 1], [0, 2]], float)
+    fitted = []
+    for block in (1, 100):
+        monkeypatch.setattr("airloom.llm.language._BLOCK", block)
+        fitted.append(PieceModel(["▁", "th", "e", "the", "d", "er", "de"], ["de", "en"]))
+        fitted[-1].fit(words, counts)
+    assert np.allclose(fitted[0].chances, fitted[1].chances)
+
+
 def test_held_out_accuracy(spark):
     got = document_languages(spark, data_dir("sf0.01")).collect()
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "lang").collect()}
@@ -66,7 +84,7 @@ def test_tiny_shares_are_not_rounded_to_nothing(spark):
 def test_rare_languages_are_learned(spark):
     common = spark.range(5000).select(F.lit("en").alias("lang"), F.concat(F.lit("the weather was good on day "), F.col("id").cast("string")).alias("text"))
     rare = spark.createDataFrame([("fi", "sää oli hyvä koko päivän")], "lang string, text string")
-    model = train(common.union(rare), ["▁", "▁the", "▁sää", "hyvä", "good", "w", "e", "a", "ä", "o"], sample=20, words=6)
+    model = train(common.union(rare), ["▁", "▁the", "▁sää", "hyvä", "good", "w", "e", "a", "ä", "o"], sample=20)
     assert model.languages == ["en", "fi"]
     assert model.predict(["the good weather", "hyvä sää"])[0] == ["en", "fi"]
 
