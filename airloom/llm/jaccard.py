@@ -208,12 +208,14 @@ class Join:
         own = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("a_size").alias("size"), "near", "apart", self._most_apart(F.col("a_size")).alias("most"))
         own = placed.join(own, ["id", "pivot"]).withColumn("differs", F.size("apart"))
         # Two documents near the pivot are linked through it; cells without others are done.
-        outside = own.where("not near").groupBy("cell").agg(F.min("differs").alias("least"))
+        outside = own.groupBy("cell").agg(F.min(F.when(~F.col("near"), F.col("differs"))).alias("least"), F.count("*").alias("together")).where("least is not null")
         own = own.join(outside, "cell")
         # A similar pair shares at least so many differences, so one of them is among each one's first.
         shared = F.when(F.col("near"), F.ceil((F.col("differs") + F.col("least") - F.col("most")) / 2)).otherwise(F.col("differs") - F.col("most"))
         reach = F.greatest(F.col("differs") - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
-        inner = own.select("id", "size", "family", "differs", "near", "cell", F.explode(F.slice("apart", 1, reach)).alias("element"))
+        # A cell that is small itself is one region, in which each pair meets once.
+        spanned = F.when(F.col("together") <= SMALL * 4 ** (level + 1), F.array(F.lit(0).cast("long"))).otherwise(F.slice("apart", 1, reach))
+        inner = own.select("id", "size", "family", "differs", "near", "cell", F.explode(spanned).alias("element"))
         inner = inner.withColumn("region", F.xxhash64("cell", "element"))
         return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"), "near")
 
