@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airloom.config import FORECAST_URL
 from airloom.functions.json import json_kind, parse
@@ -132,34 +133,34 @@ def history_backfill(
     first: date = date(2026, 9, 1),
     last: date = date(2026, 12, 1),
     root: str | None = None,
-    days_per_write: int = 7,
 ) -> DataFrame:
     """Rebuild the raw history from the call log as daily loads from ``first`` to ``last`` would.
 
-    The versions each load adds are written as the ``load_date`` partition of
-    that load, ``days_per_write`` loads per write (1 writes after every daily
-    load), and a marker records each completed write, so calling the job
-    again with the same ``root`` resumes after the last completed write.  Closing times follow from the loads
-    themselves and are applied on read.  Returns per key the number of
-    versions and its latest version's times.
+    One job finds the versions that all loads add and stores them by load day.
+    Then each day's load is committed to the history, oldest first, so calling the
+    job again with the same ``root`` resumes after the last committed day.
+    Closing times follow from the loads themselves and are applied on read.
+    Returns per key the number of versions and its latest version's times.
     """
     from airloom.operators.backfill import close_versions, daily_watermarks, load_days, loaded_versions
 
     run = start(spark, "history_backfill", root)
-    docs = inputs(spark, base_dir).call_log
     days = load_days(first, last)
-    # One row per calendar day of the call log reaches the driver.
-    marks = daily_watermarks(docs, days, LOOKBACK)
-    done = _completed_loads(spark, run.path("_completed"))
-    target = run.path("air_quality_history")
-    for begin in range(1, len(days) + 1, days_per_write):
-        loads = range(begin, min(begin + days_per_write, len(days) + 1))
-        if all(days[n - 1] in done for n in loads):
-            continue
-        added = loaded_versions(docs, days, marks, loads).withColumn("load_date", F.to_date("valid_from_dttm"))
-        added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(target)
-        spark.createDataFrame([(days[n - 1],) for n in loads], "load_time timestamp_ntz").write.mode("append").parquet(run.path("_completed"))
-    versions = close_versions(spark.read.parquet(target).drop("load_date"))
+    partition = lambda day: f"load_date={day:%Y-%m-%d}"
+    open_ = [n for n, day in enumerate(days, 1) if not run.exists(f"air_quality_history/{partition(day)}")]
+    staged = f"loads_until_{last:%Y-%m-%d}"
+    if open_ and not run.exists(f"{staged}/_SUCCESS"):
+        docs = inputs(spark, base_dir).call_log
+        # One row per calendar day of the call log reaches the driver.
+        marks = daily_watermarks(docs, days, LOOKBACK)
+        added = loaded_versions(docs, days, marks, range(open_[0], len(days) + 1)).withColumn("load_date", F.to_date("valid_from_dttm"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        added.repartitionByRange(tasks, "load_date", KEY).write.mode("overwrite").partitionBy("load_date").parquet(run.path(staged))
+    for n in open_:
+        # A load joins the history as a whole, by the new name of its folder.
+        run.move(f"{staged}/{partition(days[n - 1])}", f"air_quality_history/{partition(days[n - 1])}")
+    schema = T.StructType([*(f for f in RAW_HISTORY_SCHEMA.fields if f.name not in ("id", "valid_to_dttm")), T.StructField("load_date", T.DateType())])
+    versions = close_versions(spark.read.schema(schema).parquet(run.path("air_quality_history")).drop("load_date"))
     latest = latest_per_key(versions.select(KEY, "valid_from_dttm", "update_at"), [KEY], ["valid_from_dttm"])
     counts = versions.groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
     return counts.join(latest, KEY).select(KEY, "versions", "update_at", "valid_from_dttm")
@@ -301,6 +302,7 @@ JOB_NAMES = {
     "partitioned_extract_load": "partitioned_extract_load",
     "end_to_end_refresh": "end_to_end_refresh",
     "incremental_refresh": "incremental_refresh",
+    "scheduled_refresh": "scheduled_refresh",
     "history_backfill": "history_backfill",
     "raw_table_bootstrap": "raw_table_bootstrap",
     "document_scan": "document_scan",

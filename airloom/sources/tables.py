@@ -67,6 +67,22 @@ class RunTables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self._catalog_tables = []
 
+    def _file(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self, name: str) -> bool:
+        files, path = self._file(name)
+        return files.exists(path)
+
+    def move(self, name: str, to: str) -> None:
+        """Give a folder of this run another name; one that doesn't exist appears there empty."""
+        files, path = self._file(name)
+        _, target = self._file(to)
+        files.mkdirs(target.getParent())
+        if not (files.rename(path, target) if files.exists(path) else files.mkdirs(target)):
+            raise OSError(f"{path} can't be moved to {target}")
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add files to table ``name`` without rewriting what is there."""
         df.write.mode("append").parquet(self.path(name))

@@ -5,11 +5,14 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
 from airloom.operators.history import scd2_load
 from airloom.operators.extract import load_batch
 from airloom.plans import loading
 from airloom.sources.history_store import PartitionedHistory
 from airloom.sources.schemas import CALL_LOG_SCHEMA, RAW_HISTORY_SCHEMA
+from airloom.sources.tables import RunTables
 from tests.conftest import data_dir
 
 T0 = datetime(2026, 11, 1)
@@ -70,6 +73,27 @@ def test_backfill_resumes_from_completed_days(spark):
     assert written <= set(os.listdir(f"{root}/air_quality_history"))
 
 
+def test_backfill_stopped_after_a_day_goes_on_with_the_next(spark, monkeypatch, tmp_path):
+    base, move, days = data_dir("sf0.001"), RunTables.move, []
+
+    def stopping(run, name, to):
+        if len(days) == 10:
+            raise KeyboardInterrupt
+        days.append(to)
+        move(run, name, to)
+
+    monkeypatch.setattr(RunTables, "move", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        loading.history_backfill(spark, base, root=str(tmp_path))
+    loaded = sorted(os.listdir(tmp_path / "air_quality_history"))
+    assert loaded == [f"load_date=2026-09-{day:02}" for day in range(1, 11)]
+    moved = []
+    monkeypatch.setattr(RunTables, "move", lambda run, name, to: (moved.append(to), move(run, name, to)))
+    resumed = rows_of(loading.history_backfill(spark, base, root=str(tmp_path)))
+    assert moved[0].endswith("load_date=2026-09-11") and len(moved) == 82
+    assert resumed == rows_of(loading.history_backfill(spark, base))
+
+
 def test_open_versions_sit_in_their_own_row_groups(spark):
     import pyarrow.parquet as pq
 
