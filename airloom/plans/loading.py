@@ -59,22 +59,28 @@ def extract_load(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN
     return run_extract_load(run, _history_or_empty(spark, base_dir), src.call_log, now)
 
 
+def rebuild_mart(run: RunTables, history: DataFrame, now: datetime) -> DataFrame:
+    """Write forecast staging, ODS headers, hourly first readings and the mart anew from open versions, and test the mart."""
+    from airloom.plans import layers as L
+
+    stg = run.write(L.stg_route_batch(history, None, now, FORECAST_URL), "stg_air_quality_forecast")
+    ods = run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
+    hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
+    mart = run.write(L.mart(ods, hourly, key="id"), "dm_air_quality")
+    check_mart(run, mart, fail=False, keep_failures=False)
+    return mart
+
+
 def end_to_end_refresh(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """One scheduled run: raw load, then every model layer, mart tests and source freshness.
 
     The new history is written, then forecast staging, ODS headers, hourly
     first readings and the mart are rebuilt from its open forecast versions.
     """
-    from airloom.plans import layers as L
-
     run = start(spark, "end_to_end_refresh")
     src = inputs(spark, base_dir)
     history = run_extract_load(run, _history_or_empty(spark, base_dir), src.call_log, now)
-    stg = run.write(L.stg_route_batch(history, None, now, FORECAST_URL), "stg_air_quality_forecast")
-    ods = run.write(L.ods_forecast(stg, None, now), "ods_air_quality_forecast")
-    hourly = run.write(L.ods_hourly(ods), "ods_air_quality_forecast_hourly_forecasts")
-    mart = run.write(L.mart(ods, hourly, key="id"), "dm_air_quality")
-    check_mart(run, mart, fail=False, keep_failures=False)
+    mart = rebuild_mart(run, history, now)
     run.write(C.freshness(history, "valid_from_dttm", now), "source_freshness")
     return mart.select(KEY, "request_datetime", "location_latitude", "location_longitude", "region_code", "aqi", "category")
 

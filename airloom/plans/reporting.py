@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.config import CURRENT_URL, FORECAST_URL
-from airloom.functions.json import json_array, json_double, json_text, json_timestamp, parse
+from airloom.functions.json import json_array, json_double, json_int, json_text, json_timestamp, parse
 from airloom.operators.history import current_versions
 from airloom.operators.routing import route_label
 from airloom.plans.common import inputs, start
@@ -110,6 +110,32 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def site_current_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest observed air quality at every monitored site, and how many observations there are."""
+    start(spark, "site_current_conditions")
+    src = inputs(spark, base_dir)
+    calls = current_versions(src.history).where(F.col("url") == CURRENT_URL)
+    calls = calls.select("id", parse("request").alias("asked"), parse("response").alias("got"))
+    calls = calls.withColumn("first", F.get(json_array(F.col("got"), "indexes"), 0))
+    seen = calls.where(F.col("first").isNotNull()).select(
+        json_double(F.col("asked"), "location.latitude").alias("latitude"),
+        json_double(F.col("asked"), "location.longitude").alias("longitude"),
+        json_timestamp(F.col("got"), "dateTime").alias("observed_at"),
+        "id",
+        json_text(F.col("got"), "regionCode").alias("region_code"),
+        json_int(F.col("first"), "aqi").alias("aqi"),
+        json_text(F.col("first"), "category").alias("category"),
+        json_text(F.col("first"), "dominantPollutant").alias("dominant_pollutant"),
+    )
+    # One row a place reaches the join, however many observations it has.
+    latest = F.max(F.struct("observed_at", "id", "region_code", "aqi", "category", "dominant_pollutant")).alias("latest")
+    places = seen.where("observed_at is not null").groupBy("latitude", "longitude").agg(latest, F.count("*").alias("observations"))
+    return src.sites.join(places, ["latitude", "longitude"], "left").select(
+        "site_id", "site_name", "active", "latest.observed_at", "latest.region_code", "latest.aqi", "latest.category",
+        "latest.dominant_pollutant", F.coalesce("observations", F.lit(0)).alias("observations"),
+    )
+
+
 # Jobs of this module by name, for the command line.
 JOB_NAMES = {
     "oldest_successful_calls": "oldest_successful_calls",
@@ -117,4 +143,5 @@ JOB_NAMES = {
     "endpoint_latency_percentiles": "endpoint_latency_percentiles",
     "distinct_locations_approx": "distinct_locations_approx",
     "forecast_accuracy": "forecast_accuracy",
+    "site_current_conditions": "site_current_conditions",
 }

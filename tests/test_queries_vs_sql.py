@@ -24,6 +24,8 @@ QUERIES = {
     "incremental_refresh": loading.incremental_refresh,
     "lookup_enrich": collection.lookup_enrich,
     "forecast_accuracy": reporting.forecast_accuracy,
+    "site_current_conditions": reporting.site_current_conditions,
+    "collect_to_mart": collection.collect_to_mart,
     "assign_version_ids": loading.assign_version_ids,
     "scd2_load_changes_only": loading.scd2_load_changes_only,
     "late_data_split": loading.late_data_split,
