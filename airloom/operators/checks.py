@@ -90,34 +90,58 @@ class CheckFailed(AssertionError):
 def run_checks(checks: Iterable[Check], tags: Sequence[str] | None = None, store=None) -> DataFrame:
     """Report ``check_name, column_name, tag, severity, failures, status`` per check.
 
-    Only checks carrying one of ``tags`` run when tags are given.  ``store``,
-    if given, is called as ``store(name, failing_rows)`` to keep each check's
-    failing rows.  Row-level checks over the same table are counted in one
-    aggregate scan; grouped checks add one aggregation each.
+    Only checks carrying one of ``tags`` run when tags are given.  All checks
+    of a table are counted in one scan of it; only ``relationships`` read it
+    again.  ``store``, if given, is called as ``store(name, failing_rows)`` to
+    keep each check's failing rows; finding those takes a scan per check.
     """
     selected = [c for c in checks if not tags or set(tags) & set(c.tags)]
-    rows = []
-    for c in selected:
-        fails = c.failures()
-        if store is not None:
-            fails = store(c.name, fails)
-        rows.append(
-            fails.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.name).alias("check_name"),
-                F.lit(c.column).cast("string").alias("column_name"),
-                F.lit(c.tags[0] if c.tags else None).cast("string").alias("tag"),
-                F.lit(c.severity).alias("severity"),
-                F.col("failures"),
-            )
-        )
-    if not rows:
+    if not selected:
         raise ValueError("no check selected")
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
+    one = F.count(F.lit(1)).alias("failures")
+    alone = [i for i, c in enumerate(selected) if store or c.kind == "relationships"]
+    counts = []
+    for i in alone:
+        failing = selected[i].failures()
+        counts.append((store(selected[i].name, failing) if store else failing).agg(one).select(F.lit(i).alias("check"), "failures"))
+    tables = {id(c.table): c.table for i, c in enumerate(selected) if i not in alone}
+    for number, table in tables.items():
+        counts.append(_count_failures(table, {i: c for i, c in enumerate(selected) if i not in alone and id(c.table) == number}))
+    counted = counts[0]
+    for more in counts[1:]:
+        counted = counted.unionByName(more)
+    about = [(i, c.name, c.column, c.tags[0] if c.tags else None, c.severity) for i, c in enumerate(selected)]
+    spark = selected[0].table.sparkSession
+    declared = spark.createDataFrame(about, "check int, check_name string, column_name string, tag string, severity string")
+    failures = F.coalesce("failures", F.lit(0))
+    report = declared.join(F.broadcast(counted), "check", "left").drop("check").withColumn("failures", failures)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
+def _count_failures(table: DataFrame, checks: dict[int, Check]) -> DataFrame:
+    """``check`` and ``failures`` of all ``checks`` (by number) with any, in one scan of their ``table``.
+
+    Every row hands on what its checks look at: the value where values are
+    counted, and NULL where the row itself fails.
+    """
+    found = []
+    for i, c in checks.items():
+        value = F.lit(None) if c.column is None else F.col(c.column)
+        seen = {
+            "unique": value.isNotNull(),
+            "not_null": value.isNull(),
+            "accepted_values": value.isNotNull() & ~value.isin(list(c.values or [])),
+            "expect": ~F.coalesce(F.expr(c.predicate) if isinstance(c.predicate, str) else c.predicate, F.lit(True)) if c.kind == "expect" else None,
+        }
+        kept = value if c.kind in ("unique", "accepted_values") else F.lit(None)
+        found.append(F.when(seen[c.kind], F.struct(F.lit(i).alias("check"), kept.cast("string").alias("value"))))
+    rows = table.select(F.explode(F.array_compact(F.array(*found))).alias("found"))
+    values = rows.groupBy("found.check", "found.value").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda *kinds: F.col("check").isin([i for i, c in checks.items() if c.kind in kinds])
+    failures = F.when(of("unique"), (F.col("n") > 1).cast("long")).when(of("accepted_values"), 1).otherwise(F.col("n"))
+    return values.groupBy("check").agg(F.sum(failures).alias("failures"))
+
+
 def enforce(report_rows) -> None:
     """Raise CheckFailed when an error-severity check in a collected report failed."""
     bad = [r["check_name"] for r in report_rows if r["status"] == "error"]

@@ -163,16 +163,18 @@ def dedupe_versions(history: DataFrame, key: str = KEY, content: tuple[str, ...]
     """Drop versions that repeat the previous version of their key unchanged.
 
     A kept version takes the end time of the last version in its run of
-    redundant successors.  NULL equals NULL when comparing content.
+    redundant successors.  NULL equals NULL when comparing content.  Every
+    version has an ``id`` of its own.
     """
-    cols = history.columns
     order = ["valid_from_dttm", "id"]
-    prev = neighbour_in_key(load_hour_bucket(history), key, order, list(content), "_bucket", "prev", "_p_")
-    same = F.col("_p_present")
-    for c in content:
-        same = same & F.col(f"_p_{c}").eqNullSafe(F.col(c))
+    # Versions are compared by a 128-bit digest of their content, so payloads stay out of all windows.
+    parts = [f(c) for c in content for f in (F.isnull, F.col)]
+    digest = F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    narrow = load_hour_bucket(history.select(key, *order, "valid_to_dttm", digest.alias("_content")))
+    prev = neighbour_in_key(narrow, key, order, ["_content"], "_bucket", "prev", "_p_")
+    same = F.col("_p_present") & (F.col("_p__content") == F.col("_content"))
     marked = prev.withColumn("_kept", ~F.coalesce(same, F.lit(False)))
     runs = running_count_in_key(marked, key, order, "_kept", "_bucket", "_run")
-    ends = runs.groupBy(key, "_run").agg(F.max(F.struct(*[F.col(c) for c in order], F.col("valid_to_dttm").alias("_to"))).alias("_end"))
-    kept = runs.where(F.col("_kept")).join(ends, [key, "_run"])
-    return kept.withColumn("valid_to_dttm", F.col("_end._to")).select(*cols)
+    ends = runs.groupBy(key, "_run").agg(F.max(F.struct(*order, F.col("valid_to_dttm").alias("_to"))).alias("_end"))
+    kept = runs.where(F.col("_kept")).join(ends, [key, "_run"]).select("id", F.col("_end._to").alias("_to"))
+    return history.join(kept, "id").withColumn("valid_to_dttm", F.col("_to")).select(*history.columns)

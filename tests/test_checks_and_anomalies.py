@@ -26,6 +26,29 @@ def test_checks_count_failures(spark):
     assert got == {"u": (1, "error"), "n": (1, "warn")}
 
 
+def test_all_checks_of_a_table_share_one_scan(spark, tmp_path):
+    rows = [(1, "es"), (1, "ES"), (2, None), (None, "fr"), (3, "ES"), (None, None)]
+    spark.createDataFrame(rows, "id int, region string").write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    checks = [
+        C.Check("unique", "unique", df, "id"),
+        C.Check("no_id", "not_null", df, "id", "warn", ("t",)),
+        C.Check("regions", "accepted_values", df, "region", values=["es", "fr"]),
+        C.Check("small", "expect", df, predicate="id < 2"),
+        C.Check("known", "expect", df, predicate=F.lit(True)),
+    ]
+    report = C.run_checks(checks)
+    got = [tuple(r) for r in report.collect()]
+    assert sorted(got) == [
+        ("known", None, None, "error", 0, "pass"), ("no_id", "id", "t", "warn", 2, "warn"), ("regions", "region", None, "error", 1, "error"),
+        ("small", None, None, "error", 2, "error"), ("unique", "id", None, "error", 1, "error"),
+    ]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    kept = {}
+    stored = C.run_checks(checks, store=lambda name, failing: kept.setdefault(name, failing))
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(got) and len(kept) == 5
+
+
 def test_freshness_boundaries(spark):
     now = datetime(2026, 11, 30, 12)
     for age, status in [(timedelta(days=1), "pass"), (timedelta(days=2), "warn"), (timedelta(days=2, seconds=1), "error")]:
