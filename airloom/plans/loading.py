@@ -189,6 +189,7 @@ def raw_table_bootstrap(spark: SparkSession, base_dir: str, table: str = "air_qu
     database = database or f"raw_{zlib.crc32(base_dir.encode()):08x}"
     run = start(spark, "raw_table_bootstrap")
     t = ensure_table(spark, table, RAW_HISTORY_SCHEMA, table_path(base_dir, table), database, run.path(f"{database}.db"))
+    # Spark's catalog doesn't keep NOT NULL of Parquet tables, so that comes from the schema they are created with.
     declared = {f.name: f for f in RAW_HISTORY_SCHEMA.fields}
     rows = [
         (i + 1, f.name, f.dataType.simpleString(), declared[f.name].nullable if f.name in declared else f.nullable)

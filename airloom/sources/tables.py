@@ -75,6 +75,10 @@ class RunTables:
         files, path = self._file(name)
         return files.exists(path)
 
+    def make_folder(self, name: str) -> None:
+        files, path = self._file(name)
+        files.mkdirs(path)
+
     def move(self, name: str, to: str) -> None:
         """Give a folder of this run another name; one that doesn't exist appears there empty."""
         files, path = self._file(name)

@@ -73,6 +73,31 @@ def test_backfill_resumes_from_completed_days(spark):
     assert written <= set(os.listdir(f"{root}/air_quality_history"))
 
 
+def test_stopped_load_can_be_repeated(spark, monkeypatch):
+    doc = lambda key, hours: (key, "u", "{}", "{}", 200, T0 + timedelta(hours=hours), T0 + timedelta(hours=hours))
+    docs = lambda *rows: spark.createDataFrame(
+        [tuple(dict(zip(("_id", "url", "request", "response", "status_code", "created_at", "update_at"), r))[f.name] for f in CALL_LOG_SCHEMA.fields) for r in rows], CALL_LOG_SCHEMA
+    )
+    store = PartitionedHistory.create(spark, tempfile.mkdtemp(prefix="store-"), spark.createDataFrame([], RAW_HISTORY_SCHEMA))
+    store.load(docs(doc("a", 0)), T0 + timedelta(days=1))
+    log = docs(doc("a", 0), doc("b", 30), doc("c", 100))
+
+    def stop(df):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # days are swapped in, but their stats aren't written
+        m.setattr("airloom.sources.history_store._day_stats", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.load(log, T0 + timedelta(days=5))
+    assert store.stats() == (T0, 1)
+    store.load(log, T0 + timedelta(days=6))
+    rows = store.read().collect()
+    assert len({r["id"] for r in rows}) == len(rows)
+    # b is a day behind c, which the stopped load had stored: it is loaded all the same.
+    assert {r["air_quality_id"] for r in rows if r["valid_from_dttm"] == T0 + timedelta(days=6)} == {"a", "b", "c"}
+    assert store.stats() == (T0 + timedelta(hours=100), max(r["id"] for r in rows))
+
+
 def test_backfill_stopped_after_a_day_goes_on_with_the_next(spark, monkeypatch, tmp_path):
     base, move, days = data_dir("sf0.001"), RunTables.move, []
 
