@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
@@ -49,7 +50,7 @@ def start(spark: SparkSession) -> SparkSession:
     """Set the session options the operators rely on and make this package importable on executors."""
     prepare_session(spark)
     # Rows of any length reach Python in batches of bounded size.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     sc = spark.sparkContext
     if not any(f.startswith("airloom-code-") for f in map(os.path.basename, sc._python_includes)):
         package = Path(__file__).resolve().parents[1]
@@ -77,6 +78,19 @@ def kept(key: Any, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def make_room() -> None:
+    """Forget what ``kept`` holds and give free memory of this Python worker back to the system.
+
+    Workers wait for their next task with all memory they ever needed at once,
+    which the executor then lacks in stages that run without Python.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
+
+
 def own_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
@@ -144,7 +158,7 @@ def add_columns(df: DataFrame, text: str, columns: str, values: Callable[[list[s
     df = df.drop(*new.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in by_size(whole, text, 4 << 20)):
+        for batch in (part for whole in batches for part in by_size(whole, text, 2 << 20)):
             yield pa.RecordBatch.from_arrays([*batch.columns, *values(batch.column(text).to_pylist())], [*batch.schema.names, *new.names])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, *new.fields]))

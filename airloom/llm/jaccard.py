@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import Scratch, among, by_size, start
+from airloom.llm.common import Scratch, among, by_size, make_room, start
 from airloom.llm.components import component_roots
 from airloom.llm.shingles import mix, shingle_sets
 from airloom.sources.documents import read_table
@@ -67,11 +67,12 @@ class Join:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(_COUNTED, np.int64)
-            for batch in (part for whole in batches for part in by_size(whole, "text", 2 << 20)):
+            for batch in (part for whole in batches for part in by_size(whole, "text", 1 << 20)):
                 found, _ = shingle_sets(batch.column("text").to_pylist(), words)
                 seen += np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=_COUNTED)
             rows = [block.astype(np.int64).tobytes() for block in seen.reshape(-1, _BLOCK)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows)], ["block", "counts"])
+            make_room()
 
         def add(table: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"])
@@ -93,7 +94,7 @@ class Join:
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.frombuffer(frequencies, np.uint8)
-            for batch in (part for whole in batches for part in by_size(whole, "text", 2 << 20)):
+            for batch in (part for whole in batches for part in by_size(whole, "text", 1 << 20)):
                 found, cuts = shingle_sets(batch.column("text").to_pylist(), words)
                 size = np.diff(cuts)
                 owner = np.repeat(np.arange(len(size)), size)
@@ -128,6 +129,7 @@ class Join:
                     "keys": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
+            make_room()
 
         schema = "id long, size long, hash long, check long, family int, off_centre double, shares array<int>, keys array<long>"
         return self.docs.mapInArrow(profile, schema)
@@ -179,6 +181,7 @@ class Join:
                 types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())
                 columns = [pa.array(c, t) for c, t in zip(out.values(), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", *out])
+            make_room()
 
         side = lambda name: among(self.docs, "id", pairs.select(name)).select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
         texts = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
