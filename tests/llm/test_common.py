@@ -1,3 +1,4 @@
+from airloom.llm import common
 from airloom.llm.common import among
 
 
@@ -12,3 +13,12 @@ def test_among_keeps_all_wanted_rows_and_few_others(spark):
 
 def test_among_nothing(spark):
     assert among(spark.range(10), "id", spark.range(0)).count() == 0
+
+
+def test_making_room_forgets_what_was_kept():
+    made = []
+    make = lambda: made.append(1) or len(made)
+    assert [common.kept("words", make), common.kept("words", make)] == [1, 1]
+    common.make_room()
+    assert common.kept("words", make) == 2
+    common.make_room()
