@@ -49,8 +49,6 @@ class Scratch:
 def start(spark: SparkSession) -> SparkSession:
     """Set the session options the operators rely on and make this package importable on executors."""
     prepare_session(spark)
-    # Rows of any length reach Python in batches of bounded size.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     sc = spark.sparkContext
     if not any(f.startswith("airloom-code-") for f in map(os.path.basename, sc._python_includes)):
         package = Path(__file__).resolve().parents[1]

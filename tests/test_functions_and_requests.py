@@ -125,3 +125,14 @@ def test_horizons_and_trimming_edge_cases(spark):
     df = spark.createDataFrame([(1, "\t41.5\n", " 2.5\r\n", "\t2026-11-30T10:00:00Z ")], "request_id long, lat string, long string, date_time string")
     r = validate(df).first()
     assert (r["lat"], r["long"], r["date_time"], r["valid"]) == (41.5, 2.5, datetime(2026, 11, 30, 10), True)
+
+
+def test_long_rows_reach_python_in_bounded_batches(spark):
+    @F.pandas_udf("long")
+    def together(texts):
+        import pandas as pd
+
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    long = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 20_000).alias("j"))
+    assert long.select(together("j").alias("n")).agg(F.max("n")).first()[0] <= 5 << 20
