@@ -14,9 +14,10 @@ documents.  The join works from the outside in:
    pivot.  Similar documents share rare differences, which span smaller
    regions, and these are joined in the same way.
 
-Documents within the radius of one pivot are linked through it, so only pairs
-with a member outside it are still compared.  The pairs of small regions are
-compared directly.
+First, every document of a region is compared with the region's most central
+one.  Only components are asked for, so documents that links found so far
+already connect are never paired: a group of near copies costs about one
+comparison per copy.  The other pairs of small regions are compared directly.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ from airloom.sources.documents import read_table
 SMALL = 12
 # Pivots of a larger region, at most.
 PIVOTS = 3
-# Width of the size rings in the logarithm of the size.
-_RING = 0.35
+# Width of the size rings in the logarithm of the size.  Border documents are kept in two rings; wide rings have few.
+_RING = 1.4
 # Shingle counts are kept in this many classes of hashes, in blocks of _BLOCK.
 _COUNTED, _BLOCK = 1 << 20, 1 << 12
 # Reference sets: each holds the shingles of one class of hashes.
@@ -134,17 +135,20 @@ class Join:
         schema = "id long, size long, hash long, check long, family int, off_centre double, shares array<int>, keys array<long>"
         return self.docs.mapInArrow(profile, schema)
 
-    def _near(self, pairs: DataFrame, known: DataFrame) -> DataFrame:
-        """``pairs`` (a, b) without those that the triangle inequality rules out.
+    def _may_link(self) -> Column:
+        """Whether a pair with both sizes and shares can be similar.
 
         What two documents differ in is at least the summed differences of
-        their distances to the reference sets.
+        their distances to the reference sets, by the triangle inequality.
         """
-        side = lambda name: known.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("shares").alias(f"{name}_shares"))
-        pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
         apart = F.aggregate(F.zip_with("a_shares", "b_shares", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-        both = (F.col("a_size") + F.col("b_size") - apart) / 2
-        return pairs.where(self._similar(both, F.col("a_size"), F.col("b_size"))).select("a", "b")
+        return self._similar((F.col("a_size") + F.col("b_size") - apart) / 2, F.col("a_size"), F.col("b_size"))
+
+    def _near(self, pairs: DataFrame, known: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) without those that are connected already (same ``group``) or that can't be similar."""
+        side = lambda name: known.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("shares").alias(f"{name}_shares"), F.col("group").alias(f"{name}_group"))
+        pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where("a_group <> b_group")
+        return pairs.where(self._may_link()).select("a", "b")
 
     def _compared(self, pairs: DataFrame, differences: bool = False) -> DataFrame:
         """``pairs`` with both sizes, the size of the intersection and, if asked for, the elements of only one set.
@@ -187,6 +191,10 @@ class Join:
         texts = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
         return texts.mapInArrow(compare, "a long, b long, a_size long, b_size long, both long, apart array<long>")
 
+    def _links(self, pairs: DataFrame) -> DataFrame:
+        """The similar ones of ``pairs``."""
+        return self._compared(pairs).where(self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))).select("a", "b")
+
     def _cells(self, members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         """Links of large regions to their pivots, and the smaller regions that the differences from pivots span."""
         place = F.struct("off_centre", "id")
@@ -220,7 +228,7 @@ class Join:
         spanned = F.when(F.col("together") <= SMALL * 4 ** (level + 1), F.array(F.lit(0).cast("long"))).otherwise(F.slice("apart", 1, reach))
         inner = own.select("id", "size", "family", "differs", "near", "cell", F.explode(spanned).alias("element"))
         inner = inner.withColumn("region", F.xxhash64("cell", "element"))
-        return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"), "near")
+        return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"))
 
     def run(self) -> DataFrame:
         """``id``, ``size`` and ``component`` of every document.
@@ -233,40 +241,53 @@ class Join:
         known = write(self._profiles(), "profiles")
         same = ["size", "hash", "check"]
         classes = write(known.where("size > 0 and id is not null").groupBy(same).agg(F.min("id").alias("first")), "classes")
+        usable = known.where("size > 0 and id is not null")
+        spread = usable.select("id", F.explode(F.array_distinct("keys")).alias("region"))
+        regions = write(spread.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b"), "regions")
         # One document stands for all with the same set.
-        ones = known.join(classes.select(F.col("first").alias("id"), *same), ["id", *same]).dropDuplicates(["id"])
-        spread = ones.select("id", F.explode(F.array_distinct("keys")).alias("region"))
-        regions = spread.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b")).where("members > 1")
-        regions = write(regions, "regions")
-        pairs = regions.where("members = 2").select("a", "b")
-        members = spread.join(regions.where("members > 2").select("region"), "region")
+        stands = write(usable.select("id", *same).join(classes, same).select("id", "first").distinct(), "stands")
+        side = lambda name: stands.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
+        pairs = regions.where("members = 2").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+        pairs = pairs.where("a_first <> b_first").select(F.least("a_first", "b_first").alias("a"), F.greatest("a_first", "b_first").alias("b"))
+        pairs = write(pairs.distinct(), "twos")
+        # Most shingles occur in one or two documents; they stay out of the shuffle.
+        wide = regions.where("members > 2").select("region")
+        members = among(spread, "region", wide).join(wide, "region").join(stands, "id").select("region", F.col("first").alias("id")).distinct()
+        members = write(members, "shared")
+        # Of regions with the same members, one is enough.
+        sets = members.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b"), F.bit_xor(F.xxhash64("id")).alias("set"))
+        kept = sets.where("members > 1").groupBy("members", "a", "b", "set").agg(F.min("region").alias("region")).select("region")
         # The first pivot is the empty set, from which a document differs in all its shingles.
-        narrow = known.select("id", "size", "family", "off_centre", F.col("size").alias("differs")).dropDuplicates(["id"])
-        members = members.join(narrow, "id").withColumn("near", F.lit(False)).select("region", "id", "size", "family", "off_centre", "differs", "near")
-        links, level = [], 0
+        ones = write(usable.select("id", "size", "family", "off_centre", F.col("size").alias("differs"), "shares").dropDuplicates(["id"]), "ones")
+        members = write(members.join(kept, "region").join(ones.drop("shares"), "id").select("region", "id", "size", "family", "off_centre", "differs"), "placed")
+        centres = members.groupBy("region").agg(F.min(F.struct("off_centre", "id"))["id"].alias("b"))
+        to_centre = members.join(centres, "region").where("id <> b").select(F.col("id").alias("a"), "b")
+        links = write(self._links(write(self._near(to_centre, known.withColumn("group", F.col("id"))), "to-centre")), "central")
+        level = 0
         while True:
-            members = write(members, f"members-{level}")
+            # Where the links found so far lead: documents of one group needn't be compared with each other.
+            groups = component_roots(links, self.scratch, f"groups-{level}").withColumnRenamed("root", "group")
+            grouped = lambda df: df.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+            members = write(grouped(members), f"members-{level}")
             if level:
                 for name in ("large", "visits", "distances"):
                     self.scratch.drop(f"{name}-{level - 1}")
             small_size = SMALL * 4**level
-            sizes = members.groupBy("region").agg(F.count("*").alias("members"), F.every("near").alias("done")).where("members > 1 and not done")
-            small = members.join(sizes.where(F.col("members") <= small_size).select("region"), "region")
-            side = lambda name: small.select("region", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "size", "differs", "near")))
+            sizes = members.groupBy("region").agg(F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+            small = members.join(sizes.where(F.col("members") <= small_size).select("region"), "region").join(ones.select("id", "shares"), "id")
+            side = lambda name: small.select("region", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "size", "differs", "group", "shares")))
             # Similar documents differ from the pivot in similarly many elements, by the triangle inequality.
             window = F.abs(F.col("a_differs") - F.col("b_differs")) * (100 + self.percent) <= (F.col("a_size") + F.col("b_size")) * (100 - self.percent)
-            pairs = pairs.union(side("a").join(side("b"), "region").where("a < b and not (a_near and b_near)").where(window).select("a", "b"))
+            pairs = pairs.union(side("a").join(side("b"), "region").where("a < b and a_group <> b_group").where(window).where(self._may_link()).select("a", "b").distinct())
             large = write(members.join(sizes.where(F.col("members") > small_size).select("region"), "region"), f"large-{level}")
             if large.isEmpty():
                 break
             found, members = self._cells(large, level)
-            links.append(write(found, f"near-{level}"))
+            found = write(found, f"near-{level}")
+            links = found.union(groups.select("id", "group"))
             level += 1
-        compared = self._compared(write(self._near(pairs, known), "pairs"))
-        found = compared.where(self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))).select("a", "b")
-        for more in links:
-            found = found.union(more)
-        roots = component_roots(found, self.scratch).withColumnRenamed("id", "first")
+        found = self._links(write(self._near(pairs, grouped(known)), "pairs"))
+        roots = component_roots(found.union(groups.select("id", "group")), self.scratch).withColumnRenamed("id", "first")
         reached = classes.join(roots, "first", "left").select(*same, F.coalesce("root", "first").alias("component"))
         component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
         return known.select("id", *same).join(reached, same, "left").select("id", "size", component.alias("component"))

@@ -65,6 +65,20 @@ def test_join_matches_brute_force(spark, percent, words):
     check(spark, rows, percent, words)
 
 
+def test_near_copies_are_compared_about_once(spark, monkeypatch):
+    compared, counts = jaccard.Join._compared, []
+
+    def counted(self, pairs, differences=False):
+        counts.append(pairs.count())
+        return compared(self, pairs, differences)
+
+    monkeypatch.setattr(jaccard.Join, "_compared", counted)
+    rng = np.random.default_rng(5)
+    centres = [words_of(rng, 150) for _ in range(40)]
+    check(spark, [(i, " ".join(edited(rng, centres[i % 40], 1))) for i in range(400)])
+    assert sum(counts) < 800  # of 1800 pairs within the groups
+
+
 def test_documents_of_the_small_table(spark):
     stored = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text").collect()
     rows = [(r["doc_id"], r["text"]) for r in stored]
