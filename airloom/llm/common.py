@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from airloom.config import new_run_dir, prepare_session
 
 
+_SMALL = 2 << 20
+
+
 class Scratch:
     """Intermediate tables of one run, as Parquet under the cluster's shared checkpoint folder.
 
@@ -38,12 +41,24 @@ class Scratch:
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def gather(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``write``, for tables of ids: one of at most _SMALL bytes comes back as one partition.
+
+        Steps that join and group such tables then need no shuffles, whose
+        many tasks would take much longer than the work in them.
+        """
+        table = self.write(df, name)
+        path, conf = self._path(name)
+        return table.coalesce(1) if path.getFileSystem(conf).getContentSummary(path).getLength() <= _SMALL else table
+
+    def _path(self, name: str) -> tuple[Any, Any]:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}"), self.spark._jsc.hadoopConfiguration()
+
     def drop(self, name: str) -> None:
         if name in self._written:
             self._written.remove(name)
-            jvm = self.spark._jvm
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            path, conf = self._path(name)
+            path.getFileSystem(conf).delete(path, True)
 
 
 def start(spark: SparkSession) -> SparkSession:

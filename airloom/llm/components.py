@@ -17,17 +17,18 @@ def component_roots(edges: DataFrame, scratch: Scratch, name: str = "links") ->
     many neighbours stay harmless, and the number of steps grows with the
     logarithm of the longest chain.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, state, step = scratch.write(edges, f"{name}-0"), None, 0
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, state, step = scratch.gather(edges, f"{name}-0"), None, 0
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         nearest = larger.groupBy("a").agg(F.min("b").alias("least"))
-        handed = larger.join(nearest, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        after = handed.union(nearest.select("a", F.col("least").alias("b"))).distinct()
+        # The smallest neighbour gets the id itself, and the id's other neighbours.
+        handed = F.when(F.col("b") > F.col("least"), F.col("b")).otherwise(F.col("a"))
+        after = larger.join(nearest, "a").select(handed.alias("a"), F.col("least").alias("b")).distinct()
         step += 1
-        after = scratch.write(after, f"{name}-{step}")
+        after = scratch.gather(after, f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
         now = after.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:

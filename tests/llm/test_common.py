@@ -1,5 +1,5 @@
 from airloom.llm import common
-from airloom.llm.common import among
+from airloom.llm.common import Scratch, among, start
 
 
 def test_among_keeps_all_wanted_rows_and_few_others(spark):
@@ -22,3 +22,8 @@ def test_making_room_forgets_what_was_kept():
     common.make_room()
     assert common.kept("words", make) == 2
     common.make_room()
+
+
+def test_small_tables_are_gathered_in_one_partition(spark):
+    table = Scratch(start(spark), "test").gather(spark.range(100).repartition(7), "ids")
+    assert table.rdd.getNumPartitions() == 1 and table.count() == 100
