@@ -4,9 +4,9 @@ The distance is a metric, so distances to a third set bound those between two
 documents.  The join works from the outside in:
 
 1. The empty set is the first pivot.  A document's distance to it is its
-   size; size rings with a window for border documents keep apart what cannot
-   be similar.  Inside a ring, similar documents share one of their rarest
-   shingles, and each rare shingle spans a region.
+   size; size rings keep apart what cannot be similar.  Inside a ring, similar
+   documents agree in a whole part of their shingles, and each such part spans
+   a region.
 2. In a large region a few central documents become pivots.  Each member
    belongs to its nearest pivot, and to others that are farther by at most
    twice the radius: no similar pair is parted.
@@ -17,7 +17,7 @@ documents.  The join works from the outside in:
 First, every document of a region is compared with the region's most central
 one.  Only components are asked for, so documents that links found so far
 already connect are never paired: a group of near copies costs about one
-comparison per copy.  The other pairs of small regions are compared directly.
+comparison per copy.  Where few pairs are left, they are compared directly.
 """
 
 from __future__ import annotations
@@ -35,19 +35,62 @@ from airloom.llm.components import component_roots
 from airloom.llm.shingles import mix, shingle_sets
 from airloom.sources.documents import read_table
 
-# Regions up to this size are compared pair by pair; at each further level, up to four times as many.
-# Regions shrink by more than that, and the growing limit ends the descent in any case.
-SMALL = 12
+# Regions with up to this many unconnected pairs a member are compared pair by pair; at each further level, with up to
+# four times as many.  Regions shrink by more than that, and the growing limit ends the descent in any case.
+SMALL = 100
 # Pivots of a larger region, at most.
 PIVOTS = 3
-# Width of the size rings in the logarithm of the size.  Border documents are kept in two rings; wide rings have few.
-_RING = 1.4
 # Shingle counts are kept in this many classes of hashes, in blocks of _BLOCK.
 _COUNTED, _BLOCK = 1 << 20, 1 << 12
 # Reference sets: each holds the shingles of one class of hashes.
 _REFERENCES = 64
 
 
+def signatures(found: np.ndarray, size: np.ndarray, rarity: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which similar documents share at least one: document numbers, ascending, and keys.
+
+    ``found`` has the sorted shingles of all documents, ``size`` of each, and
+    ``rarity`` is a number above 0 for each shingle.
+
+    A document's shingles are dealt by their hashes into more parts than
+    similar documents may have differences, so some part is the same in both.
+    Each document gives its rarest parts, one more than may differ.  A part
+    has several shingles as a rule, so only documents that are alike share
+    one, however many there are.  The number of parts depends on the size
+    ring; documents near a ring's lower edge also take part in the ring below.
+    """
+    step = max(2.0, 100 / percent)
+    edges = np.ceil(step ** np.arange(64 / math.log2(step)))
+    own = np.searchsorted(edges, size, side="right") - 1
+    owner = np.repeat(np.arange(len(size)), size)
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+
+    def give(use: np.ndarray, ring: np.ndarray, differ: np.ndarray, whole: bool) -> None:
+        inside = use[owner]
+        mine, of, rare = found[inside], owner[inside], rarity[inside]
+        if not len(mine):
+            return
+        parts = np.ceil(1.5 * edges[ring + 1] * (100 - percent) / percent).astype(np.uint64) + np.uint64(2)
+        part = (mine >> np.uint64(32)) * parts[of] >> np.uint64(32) if whole else np.arange(len(mine))
+        begin = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (of[1:] != of[:-1])]))
+        of = of[begin]
+        keys = mix(np.add.reduceat(mix(mine), begin) + ring[of].astype(np.uint64))
+        count = np.bincount(of, minlength=len(size))
+        order = np.lexsort((keys, -np.add.reduceat(rare, begin), of))
+        chosen = order[np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count) <= differ[of]]
+        out.append((of[chosen], keys[chosen]))
+        if whole:
+            # With so few parts, all may differ; two such documents share a rare shingle.
+            give(use & (count <= differ), ring, differ, False)
+
+    give(size > 0, own, size * (100 - percent) // percent, True)
+    below = edges[own].astype(np.int64) - 1
+    give((size > 0) & (size * percent <= 100 * below), np.maximum(own - 1, 0), (size + below) * (100 - percent) // (100 + percent), True)
+    of, keys = (np.concatenate(x) for x in zip(*out, strict=True))
+    order = np.argsort(of, kind="stable")
+    return of[order], keys[order].view(np.int64)
+
+
 class Join:
     """Links documents whose shingle sets have intersection / union >= percent / 100."""
 
@@ -75,26 +118,23 @@ class Join:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows)], ["block", "counts"])
             make_room()
 
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"])
-            return pa.table({"block": pa.array([table["block"][0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()])})
+        def add(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(np.frombuffer(c.as_buffer(), np.int64) for batch in batches for c in batch.column("counts"))
+            yield pa.RecordBatch.from_arrays([pa.array([block[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["block", "counts"])
 
         schema = "block int, counts binary"
-        counts = self.docs.select("text").mapInArrow(count, schema)
-        # Groups of input partitions are added up first, so no task sees the counts of all.
-        groups = F.floor(F.spark_partition_id() / 64)
-        counts = counts.withColumn("part", groups).groupBy("block", "part").applyInArrow(add, schema)
-        total = {r["block"]: r["counts"] for r in counts.groupBy("block").applyInArrow(add, schema).collect()}
+        counts = self.docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema)
+        total = {r["block"]: r["counts"] for r in counts.collect()}
         joined = b"".join(total[b] for b in sorted(total)) or bytes(8 * _COUNTED)
         return (4 * np.log2(1 + np.frombuffer(joined, np.int64))).astype(np.uint8).tobytes()
 
     def _profiles(self) -> DataFrame:
         """Size, set hash, region keys and what else is known of each document without its partners."""
-        words, share, ring_window = self.words, self.percent / 100, -math.log(self.percent / 100) + 1e-9
-        frequencies = self.frequencies
+        words, percent, frequencies = self.words, self.percent, self.frequencies
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.frombuffer(frequencies, np.uint8)
+            rarest = int(common.max()) + 4
             for batch in (part for whole in batches for part in by_size(whole, "text", 1 << 20)):
                 found, cuts = shingle_sets(batch.column("text").to_pylist(), words)
                 size = np.diff(cuts)
@@ -102,19 +142,7 @@ class Join:
                 total = lambda values: np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
                 summed = lambda values: (t := total(values))[cuts[1:]] - t[cuts[:-1]]
                 often = common[(found >> np.uint64(44)).astype(np.int64)]
-                # The rarest shingles, one more than a similar document may lack.
-                prefix = size - np.ceil(share * size - 1e-9).astype(np.int64) + 1
-                order = np.lexsort((found, often, owner))
-                place = np.arange(len(found)) - np.repeat(cuts[:-1], size)
-                chosen = place < np.repeat(prefix, size)
-                rare, of = found[order][chosen], owner[chosen]
-                depth = np.log(np.maximum(size, 1)) / _RING
-                ring = np.floor(depth).astype(np.int64)
-                border = (ring + 1 - depth) * _RING <= ring_window
-                extra = border[of]
-                keys = np.concatenate([mix(rare + ring[of].astype(np.uint64)), mix(rare + ring[of].astype(np.uint64) + np.uint64(1))[extra]])
-                of = np.concatenate([of, of[extra]])
-                keys = keys[np.argsort(of, kind="stable")].view(np.int64)
+                of, keys = signatures(found, size, rarest - often.astype(np.int64), percent)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(size)))])
                 shares = np.bincount(owner * _REFERENCES + (found % np.uint64(_REFERENCES)).astype(np.int64), minlength=len(size) * _REFERENCES)
                 first = np.zeros(len(size), np.uint64)
@@ -203,30 +231,30 @@ class Join:
         # Regions with the same pivots become one: many near copies share nearly all their regions.
         visits = members.join(pivots, "region").select(F.xxhash64("pivots").alias("region"), "id", "family", "pivots").distinct()
         visits = visits.withColumn("own", F.array_position("pivots", F.col("id"))).select("region", "id", "family", "own", F.posexplode("pivots").alias("at", "pivot"))
-        visits = self.scratch.write(visits.where("id <> pivot"), f"visits-{level}")
+        visits = self.scratch.gather(visits.where("id <> pivot"), f"visits-{level}")
         compared = self._compared(visits.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), differences=True)
         compared = self.scratch.write(compared.withColumn("near", self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))), f"distances-{level}")
-        distance = 1 - F.col("both") / (F.col("a_size") + F.col("b_size") - F.col("both"))
-        far = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), distance.alias("distance"))
+        differs = F.col("a_size") + F.col("b_size") - 2 * F.col("both")
+        far = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("a_size").alias("size"), "near", differs.alias("differs"), (differs / (differs + F.col("both"))).alias("distance"))
+        far = self.scratch.gather(far, f"far-{level}")
         # A pivot near a more central one of its region adds nothing to it.
-        near = compared.where("near").select(F.col("a").alias("id"), F.col("b").alias("pivot"))
-        spare = visits.where("own > at + 1").join(near, ["id", "pivot"]).select("region", F.col("id").alias("pivot")).distinct()
+        spare = visits.where("own > at + 1").join(far.where("near"), ["id", "pivot"]).select("region", F.col("id").alias("pivot")).distinct()
         placed = visits.join(spare, ["region", "pivot"], "left_anti").join(far, ["id", "pivot"])
         nearest = placed.groupBy("region", "id").agg(F.min("distance").alias("nearest"))
         window = 2 * (1 - self.percent / 100) + 1e-9
         placed = placed.join(nearest, ["region", "id"]).where(F.col("distance") <= F.col("nearest") + window)
-        placed = placed.select(F.col("pivot").alias("cell"), "id", "pivot", "family").distinct()
-        own = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.col("a_size").alias("size"), "near", "apart", self._most_apart(F.col("a_size")).alias("most"))
-        own = placed.join(own, ["id", "pivot"]).withColumn("differs", F.size("apart"))
+        own = placed.select(F.col("pivot").alias("cell"), "id", "pivot", "family", "size", "near", "differs", self._most_apart(F.col("size")).alias("most")).distinct()
         # Two documents near the pivot are linked through it; cells without others are done.
         outside = own.groupBy("cell").agg(F.min(F.when(~F.col("near"), F.col("differs"))).alias("least"), F.count("*").alias("together")).where("least is not null")
         own = own.join(outside, "cell")
         # A similar pair shares at least so many differences, so one of them is among each one's first.
         shared = F.when(F.col("near"), F.ceil((F.col("differs") + F.col("least") - F.col("most")) / 2)).otherwise(F.col("differs") - F.col("most"))
         reach = F.greatest(F.col("differs") - F.greatest(shared, F.lit(1)) + 1, F.lit(0)).cast("int")
+        own = self.scratch.gather(own.withColumn("reach", reach), f"cells-{level}")
+        apart = compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "apart")
         # A cell that is small itself is one region, in which each pair meets once.
-        spanned = F.when(F.col("together") <= SMALL * 4 ** (level + 1), F.array(F.lit(0).cast("long"))).otherwise(F.slice("apart", 1, reach))
-        inner = own.select("id", "size", "family", "differs", "near", "cell", F.explode(spanned).alias("element"))
+        spanned = F.when(F.col("together") <= SMALL * 4 ** (level + 1), F.array(F.lit(0).cast("long"))).otherwise(F.slice("apart", 1, F.col("reach")))
+        inner = own.join(apart, ["id", "pivot"]).select("id", "size", "family", "differs", "cell", F.explode(spanned).alias("element"))
         inner = inner.withColumn("region", F.xxhash64("cell", "element"))
         return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"))
 
@@ -236,59 +264,56 @@ class Join:
         The component is the smallest id that links lead to.  Documents
         without words, and those without id, are linked with nothing.
         """
-        write = self.scratch.write
+        write, gather = self.scratch.write, self.scratch.gather
         self.frequencies = self._frequencies()
         known = write(self._profiles(), "profiles")
         same = ["size", "hash", "check"]
-        classes = write(known.where("size > 0 and id is not null").groupBy(same).agg(F.min("id").alias("first")), "classes")
-        usable = known.where("size > 0 and id is not null")
-        spread = usable.select("id", F.explode(F.array_distinct("keys")).alias("region"))
-        regions = write(spread.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b"), "regions")
         # One document stands for all with the same set.
-        stands = write(usable.select("id", *same).join(classes, same).select("id", "first").distinct(), "stands")
-        side = lambda name: stands.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
-        pairs = regions.where("members = 2").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-        pairs = pairs.where("a_first <> b_first").select(F.least("a_first", "b_first").alias("a"), F.greatest("a_first", "b_first").alias("b"))
-        pairs = write(pairs.distinct(), "twos")
-        # Most shingles occur in one or two documents; they stay out of the shuffle.
+        alike = known.where("size > 0 and id is not null").groupBy(same)
+        ones = write(alike.agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("family", "off_centre", "shares", "keys"))), "ones")
+        spread = ones.select("id", F.explode("keys").alias("region"))
+        regions = gather(spread.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b"), "regions")
+        pairs = regions.where("members = 2").select("a", "b").distinct()
+        # Most keys occur in one or two documents; they stay out of the shuffle.
         wide = regions.where("members > 2").select("region")
-        members = among(spread, "region", wide).join(wide, "region").join(stands, "id").select("region", F.col("first").alias("id")).distinct()
-        members = write(members, "shared")
+        members = gather(among(spread, "region", wide).join(wide, "region").select("region", "id"), "shared")
         # Of regions with the same members, one is enough.
         sets = members.groupBy("region").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b"), F.bit_xor(F.xxhash64("id")).alias("set"))
-        kept = sets.where("members > 1").groupBy("members", "a", "b", "set").agg(F.min("region").alias("region")).select("region")
+        kept = sets.groupBy("members", "a", "b", "set").agg(F.min("region").alias("region")).select("region")
+        members = gather(members.join(kept, "region"), "kept")
         # The first pivot is the empty set, from which a document differs in all its shingles.
-        ones = write(usable.select("id", "size", "family", "off_centre", F.col("size").alias("differs"), "shares").dropDuplicates(["id"]), "ones")
-        members = write(members.join(kept, "region").join(ones.drop("shares"), "id").select("region", "id", "size", "family", "off_centre", "differs"), "placed")
+        members = gather(members.join(ones.select("id", "size", "family", "off_centre", F.col("size").alias("differs")), "id"), "placed")
         centres = members.groupBy("region").agg(F.min(F.struct("off_centre", "id"))["id"].alias("b"))
         to_centre = members.join(centres, "region").where("id <> b").select(F.col("id").alias("a"), "b")
-        links = write(self._links(write(self._near(to_centre, known.withColumn("group", F.col("id"))), "to-centre")), "central")
+        links = gather(self._links(gather(self._near(to_centre, ones.withColumn("group", F.col("id"))), "to-centre")), "central")
         level = 0
         while True:
             # Where the links found so far lead: documents of one group needn't be compared with each other.
             groups = component_roots(links, self.scratch, f"groups-{level}").withColumnRenamed("root", "group")
             grouped = lambda df: df.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-            members = write(grouped(members), f"members-{level}")
+            members = gather(grouped(members), f"members-{level}")
             if level:
-                for name in ("large", "visits", "distances"):
+                for name in ("large", "visits", "distances", "far", "cells"):
                     self.scratch.drop(f"{name}-{level - 1}")
-            small_size = SMALL * 4**level
-            sizes = members.groupBy("region").agg(F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-            small = members.join(sizes.where(F.col("members") <= small_size).select("region"), "region").join(ones.select("id", "shares"), "id")
+            sizes = members.groupBy("region", "group").agg(F.count("*").alias("n")).groupBy("region")
+            sizes = sizes.agg(F.sum("n").alias("members"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("across")).where("across > 0")
+            few = F.col("across") <= F.col("members") * SMALL * 4**level
+            small = members.join(sizes.where(few).select("region"), "region").join(ones.select("id", "shares"), "id")
             side = lambda name: small.select("region", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "size", "differs", "group", "shares")))
             # Similar documents differ from the pivot in similarly many elements, by the triangle inequality.
             window = F.abs(F.col("a_differs") - F.col("b_differs")) * (100 + self.percent) <= (F.col("a_size") + F.col("b_size")) * (100 - self.percent)
-            pairs = pairs.union(side("a").join(side("b"), "region").where("a < b and a_group <> b_group").where(window).where(self._may_link()).select("a", "b").distinct())
-            large = write(members.join(sizes.where(F.col("members") > small_size).select("region"), "region"), f"large-{level}")
+            found = side("a").join(side("b"), "region").where("a < b and a_group <> b_group").where(window).where(self._may_link())
+            pairs = pairs.union(gather(found.select("a", "b").distinct(), f"pairs-{level}"))
+            large = gather(members.join(sizes.where(~few).select("region"), "region"), f"large-{level}")
             if large.isEmpty():
                 break
             found, members = self._cells(large, level)
-            found = write(found, f"near-{level}")
+            found = gather(found, f"near-{level}")
             links = found.union(groups.select("id", "group"))
             level += 1
-        found = self._links(write(self._near(pairs, grouped(known)), "pairs"))
-        roots = component_roots(found.union(groups.select("id", "group")), self.scratch).withColumnRenamed("id", "first")
-        reached = classes.join(roots, "first", "left").select(*same, F.coalesce("root", "first").alias("component"))
+        found = self._links(gather(self._near(pairs, grouped(ones)), "pairs"))
+        roots = component_roots(found.union(groups.select("id", "group")), self.scratch)
+        reached = ones.select("id", *same).join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("component"))
         component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
         return known.select("id", *same).join(reached, same, "left").select("id", "size", component.alias("component"))
 

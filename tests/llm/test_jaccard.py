@@ -65,6 +65,22 @@ def test_join_matches_brute_force(spark, percent, words):
     check(spark, rows, percent, words)
 
 
+def test_large_regions_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SMALL", 1)
+    rng = np.random.default_rng(8)
+    centre = words_of(rng, 120)
+    check(spark, [(i, " ".join(edited(rng, centre, int(rng.integers(0, 12))))) for i in range(90)])
+
+
+def test_unlike_texts_of_few_words_share_hardly_any_key(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, " ".join(words_of(rng, 200, 12))) for i in range(200)]
+    join = jaccard.Join(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(start(spark), "test"))
+    join.frequencies = join._frequencies()
+    keys = [k for r in join._profiles().select("keys").collect() for k in r["keys"]]
+    assert len(set(keys)) > 0.98 * len(keys)
+
+
 def test_near_copies_are_compared_about_once(spark, monkeypatch):
     compared, counts = jaccard.Join._compared, []
 
