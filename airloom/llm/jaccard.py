@@ -91,6 +91,13 @@ def signatures(found: np.ndarray, size: np.ndarray, rarity: np.ndarray, percent:
     return of[order], keys[order].view(np.int64)
 
 
+def _unconnected(members: DataFrame) -> DataFrame:
+    """Size, most central member and number of pairs ``across`` groups of each region that has such pairs."""
+    groups = members.groupBy("region", "group").agg(F.count("*").alias("n"), F.min(F.struct("off_centre", "id")).alias("centre"))
+    across = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
+    return groups.groupBy("region").agg(F.sum("n").alias("members"), across.alias("across"), F.min("centre")["id"].alias("centre")).where("across > 0")
+
+
 class Join:
     """Links documents whose shingle sets have intersection / union >= percent / 100."""
 
@@ -223,6 +230,19 @@ class Join:
         """The similar ones of ``pairs``."""
         return self._compared(pairs).where(self._similar(F.col("both"), F.col("a_size"), F.col("b_size"))).select("a", "b")
 
+    def _united(self, members: DataFrame) -> DataFrame:
+        """``members`` of regions with unconnected pairs; regions of a cell around the same document are one where that leaves fewer pairs.
+
+        Near copies have most of their regions in common.  Apart, these would
+        bring the same pairs together once for each region.
+        """
+        members = members.join(_unconnected(members).select("region", "across", "centre"), "region").withColumn("around", F.xxhash64("cell", "centre"))
+        whole = _unconnected(members.drop("region", "across", "centre").withColumnRenamed("around", "region").distinct()).select(F.col("region").alias("around"), F.col("across").alias("whole"))
+        apart = members.select("around", "region", "across").distinct().groupBy("around").agg(F.sum("across").alias("apart"))
+        fewer = whole.join(apart, "around").where("whole <= apart").select("around", F.lit(True).alias("one"))
+        region = F.when(F.col("one"), F.col("around")).otherwise(F.col("region"))
+        return members.join(fewer, "around", "left").withColumn("region", region).drop("around", "across", "centre", "one").distinct()
+
     def _cells(self, members: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         """Links of large regions to their pivots, and the smaller regions that the differences from pivots span."""
         place = F.struct("off_centre", "id")
@@ -256,7 +276,7 @@ class Join:
         spanned = F.when(F.col("together") <= SMALL * 4 ** (level + 1), F.array(F.lit(0).cast("long"))).otherwise(F.slice("apart", 1, F.col("reach")))
         inner = own.join(apart, ["id", "pivot"]).select("id", "size", "family", "differs", "cell", F.explode(spanned).alias("element"))
         inner = inner.withColumn("region", F.xxhash64("cell", "element"))
-        return compared.where("near").select("a", "b"), inner.select("region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"))
+        return compared.where("near").select("a", "b"), inner.select("cell", "region", "id", "size", "family", F.col("differs").cast("double").alias("off_centre"), F.col("differs").cast("long").alias("differs"))
 
     def run(self) -> DataFrame:
         """``id``, ``size`` and ``component`` of every document.
@@ -282,7 +302,7 @@ class Join:
         kept = sets.groupBy("members", "a", "b", "set").agg(F.min("region").alias("region")).select("region")
         members = gather(members.join(kept, "region"), "kept")
         # The first pivot is the empty set, from which a document differs in all its shingles.
-        members = gather(members.join(ones.select("id", "size", "family", "off_centre", F.col("size").alias("differs")), "id"), "placed")
+        members = gather(members.join(ones.select("id", "size", "family", "off_centre", F.col("size").alias("differs")), "id").withColumn("cell", F.lit(0).cast("long")), "placed")
         centres = members.groupBy("region").agg(F.min(F.struct("off_centre", "id"))["id"].alias("b"))
         to_centre = members.join(centres, "region").where("id <> b").select(F.col("id").alias("a"), "b")
         links = gather(self._links(gather(self._near(to_centre, ones.withColumn("group", F.col("id"))), "to-centre")), "central")
@@ -291,12 +311,11 @@ class Join:
             # Where the links found so far lead: documents of one group needn't be compared with each other.
             groups = component_roots(links, self.scratch, f"groups-{level}").withColumnRenamed("root", "group")
             grouped = lambda df: df.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-            members = gather(grouped(members), f"members-{level}")
+            members = gather(self._united(gather(grouped(members), f"members-{level}")), f"united-{level}")
             if level:
                 for name in ("large", "visits", "distances", "far", "cells"):
                     self.scratch.drop(f"{name}-{level - 1}")
-            sizes = members.groupBy("region", "group").agg(F.count("*").alias("n")).groupBy("region")
-            sizes = sizes.agg(F.sum("n").alias("members"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("across")).where("across > 0")
+            sizes = _unconnected(members)
             few = F.col("across") <= F.col("members") * SMALL * 4**level
             small = members.join(sizes.where(few).select("region"), "region").join(ones.select("id", "shares"), "id")
             side = lambda name: small.select("region", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "size", "differs", "group", "shares")))

@@ -95,6 +95,20 @@ def test_near_copies_are_compared_about_once(spark, monkeypatch):
     assert sum(counts) < 800  # of 1800 pairs within the groups
 
 
+def test_near_copies_meet_once_and_not_in_each_common_region(spark):
+    # Regions 0 to 29 each lack one of 20 near copies; 100 to 129 have only their most central document in common.
+    regions = {r: [i for i in range(20) if i != 1 + r % 19] for r in range(30)} | {100 + r: [500, 501 + 2 * r, 502 + 2 * r] for r in range(30)}
+    rows = [(0, r, i, 100, 0, float(i), 100, i) for r, ids in regions.items() for i in ids]
+    members = spark.createDataFrame(rows, "cell long, region long, id long, size long, family int, off_centre double, differs long, group long")
+    join = jaccard.Join(spark.createDataFrame([], "doc_id long, text string"), Scratch(start(spark), "test"))
+    met = {}
+    for r in join._united(members).collect():
+        met.setdefault(r["region"], set()).add(r["id"])
+    pairs = lambda groups: [(a, b) for ids in groups for a in ids for b in ids if a < b]
+    assert set(pairs(met.values())) >= set(pairs(regions.values()))
+    assert len(pairs(met.values())) == 20 * 19 / 2 + 30 * 3
+
+
 def test_documents_of_the_small_table(spark):
     stored = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text").collect()
     rows = [(r["doc_id"], r["text"]) for r in stored]
